@@ -5,10 +5,13 @@ the previous round's vertex state.  ``Rounds`` keeps such loops flat:
 
 * each round's state is persisted (memory, spilling to disk) and counted
   once, which both materializes it and yields the convergence figure;
-* every ``checkpoint_every`` rounds the state is written as a reliable
-  checkpoint in the shared checkpoint folder, which truncates the logical
-  plan and the lineage, so a lost executor recomputes at most that many
-  rounds and plan analysis time does not grow with the round count.
+* every ``checkpoint_every`` rounds (by default every round) the state is
+  written as a reliable checkpoint in the shared checkpoint folder, which
+  truncates the logical plan and the lineage, so a lost executor
+  recomputes at most that many rounds.  Most round bodies read the
+  previous state more than once (a join of the state with an aggregate of
+  itself), so without truncation the plan would grow geometrically with
+  the rounds since the last checkpoint.
 
 ``localCheckpoint`` is never used: its blocks die with their executor.
 """
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 
 from propgraph.session import checkpoint_root
 
-DEFAULT_CHECKPOINT_EVERY = 4
+DEFAULT_CHECKPOINT_EVERY = 1
 
 
 class ConvergenceError(RuntimeError):
@@ -53,15 +56,19 @@ class Rounds:
         """
         self.round += 1
         state = state.persist(StorageLevel.MEMORY_AND_DISK)
+        if self.round % self.checkpoint_every == 0:
+            # The checkpoint file is written right after the first action on
+            # ``saved`` and reads its rows from the cache of ``state``.
+            cached, state = state, state.checkpoint(eager=False).persist(StorageLevel.MEMORY_AND_DISK)
+        else:
+            cached = None
         if summarize is not None:
             n = summarize(state)
         else:
             counted = state if measure is None else state.where(measure)
             n = counted.count()
-        if self.round % self.checkpoint_every == 0:
-            saved = state.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-            state.unpersist()
-            state = saved
+        if cached is not None:
+            cached.unpersist()
         for old in self._held:
             old.unpersist()
         self._held = [state]

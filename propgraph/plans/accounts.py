@@ -512,3 +512,172 @@ def vertex_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'vertex_json_export')}/vertices.json"
     sinks.write_lines(out, path, "json")
     return out
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their own names).
+# Each statement states what the job of the same name returns; the tests
+# compare the two.  Shared pieces: the current accounts, the deduplicated
+# edges and the vertex set of the account graph.
+
+CURRENT_ACCOUNTS_CTE = """cur AS (
+  SELECT * FROM accounts
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC) = 1)"""
+EDGES_CTE = "e AS (SELECT DISTINCT src, dst, rel, weight, created_at, ingested_at FROM follows)"
+VERTICES_CTE = """v AS (
+  SELECT account_id AS id, username, full_name, role, age, joined_at, updated_at FROM cur
+  UNION ALL
+  SELECT x.id, NULL, NULL, NULL, NULL, NULL, NULL
+  FROM (SELECT src AS id FROM e UNION SELECT dst FROM e) x
+  WHERE x.id NOT IN (SELECT account_id FROM cur))"""
+GRAPH_CTES = f"WITH {CURRENT_ACCOUNTS_CTE},\n{EDGES_CTE},\n{VERTICES_CTE}"
+
+DEGREES_SQL = f"""WITH {EDGES_CTE}
+SELECT id, count(*) AS degree FROM (SELECT src AS id FROM e UNION ALL SELECT dst FROM e) GROUP BY id"""
+
+IN_DEGREES_SQL = f"WITH {EDGES_CTE} SELECT dst AS id, count(*) AS in_degree FROM e GROUP BY dst"
+
+OUT_DEGREES_SQL = f"WITH {EDGES_CTE} SELECT src AS id, count(*) AS out_degree FROM e GROUP BY src"
+
+GRAPH_COUNTS_SQL = f"""{GRAPH_CTES}
+SELECT (SELECT count(*) FROM v) AS num_vertices, (SELECT count(*) FROM e) AS num_edges"""
+
+NEIGHBOR_IDS_SQL = f"""{GRAPH_CTES}
+SELECT v.id, coalesce(list_sort(list(e.dst) FILTER (WHERE e.dst IS NOT NULL)), []) AS neighbors
+FROM v LEFT JOIN e ON e.src = v.id GROUP BY v.id"""
+
+ADJACENCY_LISTS_SQL = f"WITH {EDGES_CTE} SELECT src AS id, list_sort(list(dst)) AS targets FROM e GROUP BY src"
+
+IN_WEIGHTS_SQL = f"""WITH {EDGES_CTE}
+SELECT dst AS id, CAST(coalesce(sum(weight), 0) AS BIGINT) AS in_weight FROM e GROUP BY dst"""
+
+TOP_K_DEGREE_SQL = f"""WITH {EDGES_CTE}
+SELECT dst AS id, count(*) AS in_degree FROM e GROUP BY dst ORDER BY in_degree DESC, id LIMIT 3"""
+
+REMOVE_SINGLETONS_SQL = f"""{GRAPH_CTES}
+SELECT id, username FROM v WHERE id IN (SELECT src FROM e) OR id IN (SELECT dst FROM e)"""
+
+SYMMETRIZE_SQL = f"""WITH {EDGES_CTE}
+SELECT src, dst, rel, weight, created_at, ingested_at FROM e
+UNION ALL SELECT dst, src, rel, weight, created_at, ingested_at FROM e"""
+
+COUNT_WHERE_SQL = f"""WITH {CURRENT_ACCOUNTS_CTE}, {EDGES_CTE}
+SELECT 'edges_src_gt_dst' AS measure, count(*) FILTER (WHERE src > dst) AS n FROM e
+UNION ALL SELECT 'edges_src_lt_dst', count(*) FILTER (WHERE src < dst) FROM e
+UNION ALL SELECT 'edges_self_loop', count(*) FILTER (WHERE src = dst) FROM e
+UNION ALL SELECT 'role_member', count(*) FILTER (WHERE role = 'member') FROM cur
+UNION ALL SELECT 'role_creator', count(*) FILTER (WHERE role = 'creator') FROM cur
+UNION ALL SELECT 'role_staff', count(*) FILTER (WHERE role = 'staff') FROM cur
+UNION ALL SELECT 'role_bot', count(*) FILTER (WHERE role = 'bot') FROM cur
+UNION ALL SELECT 'role_null', count(*) FILTER (WHERE role IS NULL) FROM cur"""
+
+CURRENT_ACCOUNTS_SQL = f"""WITH {CURRENT_ACCOUNTS_CTE}
+SELECT account_id, username, full_name, role, age, joined_at, updated_at FROM cur"""
+
+GRAPH_FROM_TABLES_SQL = f"""WITH {CURRENT_ACCOUNTS_CTE}, {EDGES_CTE}
+SELECT account_id AS id, username, full_name, role, age, updated_at FROM cur
+UNION ALL
+SELECT x.id, 'John Doe', NULL, 'Missing', NULL, NULL
+FROM (SELECT src AS id FROM e UNION SELECT dst FROM e) x
+WHERE x.id NOT IN (SELECT account_id FROM cur)"""
+
+GRAPH_FROM_EDGES_SQL = "SELECT id, CAST(1 AS INTEGER) AS attr FROM (SELECT src AS id FROM follows UNION SELECT dst FROM follows)"
+
+GRAPH_FROM_PAIRS_SQL = f"WITH {EDGES_CTE} SELECT src, dst, CAST(1 AS INTEGER) AS attr FROM e"
+
+CANONICAL_EDGES_SQL = f"WITH {EDGES_CTE} SELECT least(src, dst) AS src, greatest(src, dst) AS dst FROM e"
+
+FILTER_VERTICES_SQL = f"""WITH {CURRENT_ACCOUNTS_CTE}
+SELECT account_id AS id, username, age FROM cur WHERE age > 30"""
+
+FILTER_EDGES_SQL = f"WITH {EDGES_CTE} SELECT * FROM e WHERE weight > 5"
+
+FILTER_TRIPLETS_SQL = f"""{GRAPH_CTES}
+SELECT e.src, s.username AS src_username, e.dst, d.username AS dst_username, e.weight
+FROM e JOIN v s ON s.id = e.src JOIN v d ON d.id = e.dst WHERE e.weight > 5"""
+
+MAP_VERTICES_SQL = f"""WITH {CURRENT_ACCOUNTS_CTE}
+SELECT account_id AS id, username, age + 10 AS age FROM cur"""
+
+MAP_EDGES_SQL = f"WITH {EDGES_CTE} SELECT src, dst, rel, weight * 2 AS weight, created_at, ingested_at FROM e"
+
+MAP_TRIPLETS_SQL = f"""{GRAPH_CTES}
+SELECT e.src, e.dst, e.rel, coalesce(contains(lower(s.username), 'a'), false) AS flag
+FROM e JOIN v s ON s.id = e.src"""
+
+DESCRIBE_TRIPLETS_SQL = f"""{GRAPH_CTES}
+SELECT e.src, e.dst, s.username || ' is the ' || e.rel || ' of ' || d.username AS description
+FROM e JOIN v s ON s.id = e.src JOIN v d ON d.id = e.dst"""
+
+REVERSE_SQL = f"WITH {EDGES_CTE} SELECT dst AS src, src AS dst, rel, weight, created_at, ingested_at FROM e"
+
+SUBGRAPH_BY_EDGES_SQL = f"""{GRAPH_CTES},
+k AS (SELECT * FROM e WHERE lower(trim(rel)) = 'is-friends-with'),
+inc AS (SELECT src AS id FROM k UNION ALL SELECT dst FROM k)
+SELECT v.id, count(inc.id) AS kept_degree FROM v LEFT JOIN inc ON inc.id = v.id GROUP BY v.id"""
+
+SUBGRAPH_BY_VERTICES_SQL = f"""WITH {CURRENT_ACCOUNTS_CTE}, {EDGES_CTE},
+kept AS (SELECT account_id AS id FROM cur WHERE age >= 30)
+SELECT * FROM e WHERE src IN (SELECT id FROM kept) AND dst IN (SELECT id FROM kept)"""
+
+REPARTITION_EDGES_SQL = f"WITH {EDGES_CTE} SELECT * FROM e"
+
+TRIPLETS_SQL = f"""{GRAPH_CTES}
+SELECT e.src, s.username AS src_username, s.age AS src_age, e.dst, d.username AS dst_username,
+       d.age AS dst_age, e.rel, e.weight
+FROM e JOIN v s ON s.id = e.src JOIN v d ON d.id = e.dst"""
+
+JOIN_LABELS_OUTER_SQL = f"""{GRAPH_CTES}
+SELECT v.id, v.username, count(e.src) AS out_degree FROM v LEFT JOIN e ON e.src = v.id GROUP BY v.id, v.username"""
+
+MASK_SQL = f"""{GRAPH_CTES},
+h AS (SELECT DISTINCT src, dst FROM e WHERE lower(trim(rel)) = 'is-friends-with')
+SELECT e.* FROM e WHERE (src, dst) IN (SELECT (src, dst) FROM h)"""
+
+DEGREE_PROFILE_SQL = f"""{GRAPH_CTES}
+SELECT v.id, v.username, v.age,
+  (SELECT count(*) FROM e WHERE e.dst = v.id) AS in_degree,
+  (SELECT count(*) FROM e WHERE e.src = v.id) AS out_degree
+FROM v"""
+
+BALANCED_VERTICES_SQL = f"""{GRAPH_CTES},
+p AS (SELECT v.id, v.username,
+        (SELECT count(*) FROM e WHERE e.dst = v.id) AS i, (SELECT count(*) FROM e WHERE e.src = v.id) AS o FROM v)
+SELECT id, username, i AS degree FROM p WHERE i = o"""
+
+INCIDENT_EDGE_STATS_SQL = f"""WITH {EDGES_CTE},
+inc AS (SELECT src AS id, weight FROM e UNION ALL SELECT dst, weight FROM e)
+SELECT id, count(*) AS edge_count, CAST(coalesce(sum(weight), 0) AS BIGINT) AS weight_sum FROM inc GROUP BY id"""
+
+DEGREE_EXTREMES_SQL = f"""WITH {EDGES_CTE},
+d AS (SELECT 'in' AS kind, dst AS id, count(*) AS deg FROM e GROUP BY dst
+      UNION ALL SELECT 'out', src, count(*) FROM e GROUP BY src
+      UNION ALL SELECT 'both', id, count(*) FROM (SELECT src AS id FROM e UNION ALL SELECT dst FROM e) GROUP BY id)
+SELECT kind,
+  arg_max(id, (deg, -id)) AS max_id, max(deg) AS max_degree,
+  arg_min(id, (deg, id)) AS min_id, min(deg) AS min_degree
+FROM d GROUP BY kind"""
+
+OLDER_FOLLOWER_STATS_SQL = f"""{GRAPH_CTES}
+SELECT e.dst AS id, count(*) AS older_count, CAST(sum(s.age) AS BIGINT) AS age_sum, sum(s.age) / count(*) AS age_mean
+FROM e JOIN v s ON s.id = e.src JOIN v d ON d.id = e.dst
+WHERE s.age > d.age GROUP BY e.dst"""
+
+OUT_DEGREE_NAMES_SQL = f"""{GRAPH_CTES}
+SELECT c.account_id, c.username, count(*) AS out_degree FROM e JOIN cur c ON c.account_id = e.src
+GROUP BY c.account_id, c.username"""
+
+DISTINCT_FOLLOWERS_SQL = "SELECT dst AS id, count(DISTINCT src) AS followers FROM follows GROUP BY dst"
+
+MOST_FOLLOWED_USERNAMES_SQL = f"""WITH {CURRENT_ACCOUNTS_CTE},
+f AS (SELECT dst AS id, count(DISTINCT src) AS followers FROM follows
+      WHERE lower(trim(rel)) = 'follows' GROUP BY dst ORDER BY followers DESC, id LIMIT 10)
+SELECT f.id, c.username, f.followers FROM f LEFT JOIN cur c ON c.account_id = f.id"""
+
+CLEAN_FOLLOWS_SQL = """WITH e AS (SELECT DISTINCT src, dst, rel, weight, created_at, ingested_at FROM follows)
+SELECT src, dst, lower(trim(rel)) AS rel, weight, created_at, ingested_at FROM e
+WHERE lower(trim(rel)) IN ('follows', 'is-friends-with', 'has-blocked', 'mentions')
+  AND src IN (SELECT account_id FROM accounts) AND dst IN (SELECT account_id FROM accounts)"""
+
+SAVE_LOAD_GRAPH_SQL = f"""{GRAPH_CTES}
+SELECT 'vertices' AS part, count(*) AS rows FROM v UNION ALL SELECT 'edges', count(*) FROM e"""

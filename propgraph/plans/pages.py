@@ -21,11 +21,10 @@ def read_graph_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     out_links = agg.out_degrees(g.edges, "out_links")
     in_links = agg.in_degrees(g.edges, "in_links")
     return (
-        g.vertices.join(out_links, F.col("page_id") == out_links["id"], "left")
-        .drop("id")
-        .join(in_links, F.col("page_id") == in_links["id"], "left")
+        g.vertices.join(out_links, "id", "left")
+        .join(in_links, "id", "left")
         .select(
-            "page_id",
+            F.col("id").alias("page_id"),
             "title",
             F.coalesce("out_links", F.lit(0)).alias("out_links"),
             F.coalesce("in_links", F.lit(0)).alias("in_links"),
@@ -36,10 +35,9 @@ def read_graph_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 def wiki_top_ranked_titles(spark: SparkSession, data_dir: str, k: int = 10, tol: float = 0.001) -> DataFrame:
     """The ``k`` pages of highest PageRank (tolerance ``tol``) with their titles."""
     g = page_graph(spark, data_dir)
-    vertices = g.vertices.withColumnRenamed("page_id", "id")
-    ranks = delta_pagerank(vertices.select("id"), g.edges, tol)
+    ranks = delta_pagerank(g.vertices.select("id"), g.edges, tol)
     top = agg.top_k(ranks, "rank", k)
-    return top.join(vertices, "id").select(F.col("id").alias("page_id"), "title", "rank")
+    return top.join(g.vertices, "id").select(F.col("id").alias("page_id"), "title", "rank")
 
 
 def pagerank_fixed(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:

@@ -99,7 +99,7 @@ LINK_LINE = r"^([0-9]+)\t([0-9]+)$"
 
 
 def parse_titles(lines: DataFrame) -> DataFrame:
-    """``id<TAB>title`` lines to ``(page_id, title)``; one trailing CR is removed.
+    """``id<TAB>title`` lines to ``(id, title)``; one trailing CR is removed.
 
     The title is the rest of the line after the first tab, verbatim (quotes
     kept, may be empty).  Lines without a tab or with a non-numeric id are
@@ -112,7 +112,9 @@ def parse_titles(lines: DataFrame) -> DataFrame:
         id_text.try_cast("bigint").alias("page_id"),
         F.substr(F.col("l"), tab + 1).alias("title"),
     )
-    return titled.where(F.col("page_id").isNotNull()).groupBy("page_id").agg(F.min("title").alias("title"))
+    return titled.where(F.col("page_id").isNotNull()).groupBy(F.col("page_id").alias("id")).agg(
+        F.min("title").alias("title")
+    )
 
 
 def parse_links(lines: DataFrame) -> DataFrame:

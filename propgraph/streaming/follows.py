@@ -34,12 +34,17 @@ DEDUP_HORIZON = "2 days"
 MICROS_PER_DAY = 86_400_000_000
 
 
-def follow_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The follow rows at ``path`` (files or a folder of files) as a stream."""
-    reader = spark.readStream.schema(FOLLOW_SCHEMA)
+def follow_stream(
+    spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The follow rows in the files of ``folder`` matching ``file_glob``, as a stream.
+
+    New files that appear in the folder are picked up by later micro-batches.
+    """
+    reader = spark.readStream.schema(FOLLOW_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def deduplicated(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
@@ -106,13 +111,13 @@ def _run(spark: SparkSession, name: str, source: str, stream: DataFrame, per_bat
 
 
 # ------------------------------------------------------------------ jobs
-def running_in_degree(spark: SparkSession, source: str, lateness: str = "2 days") -> DataFrame:
+def running_in_degree(spark: SparkSession, source: str, file_glob: str = "*", lateness: str = "2 days") -> DataFrame:
     """In-degree per account over rows that arrived within ``lateness`` of their event time."""
-    stream = deduplicated(on_time(follow_stream(spark, source), lateness))
+    stream = deduplicated(on_time(follow_stream(spark, source, file_glob), lateness))
     log = _run(
         spark,
         "streaming_in_degree",
-        source,
+        f"{source}/{file_glob}",
         stream,
         lambda b: b.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n")),
         "id BIGINT, n BIGINT",
@@ -120,17 +125,17 @@ def running_in_degree(spark: SparkSession, source: str, lateness: str = "2 days"
     return log.read("id BIGINT, n BIGINT").groupBy("id").agg(F.sum("n").cast("bigint").alias("in_degree"))
 
 
-def daily_new_follows(spark: SparkSession, source: str, lateness: str = "2 days") -> DataFrame:
+def daily_new_follows(spark: SparkSession, source: str, file_glob: str = "*", lateness: str = "2 days") -> DataFrame:
     """New edges per UTC event day and normalized relation, rows later than ``lateness`` excluded.
 
     A day's count stops changing once arrivals pass the day's end plus the
     lateness limit: later rows for it fail the lateness rule.
     """
-    stream = deduplicated(on_time(follow_stream(spark, source), lateness))
+    stream = deduplicated(on_time(follow_stream(spark, source, file_glob), lateness))
     log = _run(
         spark,
         "streaming_daily_new_follows",
-        source,
+        f"{source}/{file_glob}",
         stream,
         lambda b: b.groupBy(utc_day("created_at").alias("day"), normalize_rel("rel").alias("rel")).agg(
             F.count(F.lit(1)).alias("n")
@@ -146,14 +151,14 @@ EDGE_LOG_SCHEMA = (
 )
 
 
-def edge_upsert(spark: SparkSession, source: str) -> DataFrame:
+def edge_upsert(spark: SparkSession, source: str, file_glob: str = "*") -> DataFrame:
     """Edge table keyed by (src, dst, normalized rel) with first/last event time, event count and last weight.
 
     Every row applies, however late.  The last weight is that of the row with
     the latest ``created_at``, then the later ``ingested_at``, then the larger
     weight (NULL lowest): the maximum of that triple.
     """
-    stream = deduplicated(follow_stream(spark, source))
+    stream = deduplicated(follow_stream(spark, source, file_glob))
 
     def per_batch(b: DataFrame) -> DataFrame:
         return b.groupBy("src", "dst", normalize_rel("rel").alias("rel")).agg(
@@ -163,7 +168,7 @@ def edge_upsert(spark: SparkSession, source: str) -> DataFrame:
             F.max(F.struct("created_at", "ingested_at", "weight")).alias("last"),
         )
 
-    log = _run(spark, "streaming_edge_upsert", source, stream, per_batch, EDGE_LOG_SCHEMA)
+    log = _run(spark, "streaming_edge_upsert", f"{source}/{file_glob}", stream, per_batch, EDGE_LOG_SCHEMA)
     merged = log.read(EDGE_LOG_SCHEMA).groupBy("src", "dst", "rel").agg(
         F.min("first_created_at").alias("first_created_at"),
         F.max("last_created_at").alias("last_created_at"),
@@ -176,17 +181,19 @@ def edge_upsert(spark: SparkSession, source: str) -> DataFrame:
 
 
 # ------------------------------------------------------- over stored tables
-def _follows_path(data_dir: str) -> str:
-    return f"{data_dir.rstrip('/')}/follows.parquet"
+FOLLOWS_FILE = "follows.parquet"
 
 
 def streaming_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running_in_degree(spark, _follows_path(data_dir))
+    """In-degree from the stored follow table read as a stream (lateness limit 2 days)."""
+    return running_in_degree(spark, data_dir.rstrip("/"), FOLLOWS_FILE)
 
 
 def streaming_daily_new_follows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_new_follows(spark, _follows_path(data_dir))
+    """Daily new edges per relation from the stored follow table read as a stream."""
+    return daily_new_follows(spark, data_dir.rstrip("/"), FOLLOWS_FILE)
 
 
 def streaming_edge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return edge_upsert(spark, _follows_path(data_dir))
+    """Keyed edge table upserted from the stored follow table read as a stream."""
+    return edge_upsert(spark, data_dir.rstrip("/"), FOLLOWS_FILE)
