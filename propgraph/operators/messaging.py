@@ -35,30 +35,31 @@ class MessageEdges:
     ):
         spark = edges.sparkSession
         self.num_partitions = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        base = edges.persist(StorageLevel.MEMORY_AND_DISK)
-        total = base.count()
+        # One pass gives both the per-source edge counts and, from them, the total.
+        out_counts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+        total = out_counts.agg(F.sum("_n")).first()[0] or 0
         if hot_threshold is None:
             hot_threshold = max(MIN_HOT_DEGREE, total // (4 * self.num_partitions))
-        out_counts = base.groupBy("src").agg(F.count(F.lit(1)).alias("_n"))
         hot = out_counts.where(F.col("_n") > hot_threshold).select(F.col("src").alias("_hot"))
         hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
         self.hot_count = hot.count()  # at most total / hot_threshold rows
+        out_counts.unpersist()
         if self.hot_count:
-            tagged = base.join(F.broadcast(hot), base["src"] == hot["_hot"], "left")
+            tagged = edges.join(F.broadcast(hot), edges["src"] == hot["_hot"], "left")
             self.light = (
                 tagged.where(F.col("_hot").isNull()).drop("_hot").repartition(self.num_partitions, "src")
             ).persist(StorageLevel.MEMORY_AND_DISK)
             self.heavy = (
                 tagged.where(F.col("_hot").isNotNull()).drop("_hot").repartition(self.num_partitions, "src", "dst")
             ).persist(StorageLevel.MEMORY_AND_DISK)
+            self.heavy.count()
             self.hot = hot
         else:
-            self.light = base.repartition(self.num_partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+            self.light = edges.repartition(self.num_partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
             self.heavy = None
             self.hot = None
             hot.unpersist()
         self.light.count()
-        base.unpersist()
 
     def gather(self, values: DataFrame, key: str = "id") -> DataFrame:
         """Edges whose ``src`` has a row in ``values``, with that row's columns.

@@ -9,6 +9,7 @@ linked many times costs one row per round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +50,7 @@ def delta_pagerank(
     """
     spark = vertex_ids.sparkSession
     loop = Rounds(spark, checkpoint_every)
-    pairs = _collapsed(edges.select("src", "dst"))
+    pairs = _collapsed(edges.select("src", "dst")).persist(StorageLevel.MEMORY_AND_DISK)
     layout = MessageEdges(pairs, hot_threshold=hot_threshold)
     n = layout.num_partitions
     out_deg = pairs.groupBy("src").agg(F.sum("mult").alias("outdeg"))
@@ -83,6 +84,7 @@ def delta_pagerank(
         )
         state, senders = loop.advance(state, sends)
     layout.unpersist()
+    pairs.unpersist()
     return state.select("id", "rank")
 
 
@@ -123,7 +125,7 @@ def fixed_round_pagerank(
     """
     spark = edges.sparkSession
     loop = Rounds(spark, checkpoint_every)
-    pairs = _collapsed(edges.select("src", "dst"))
+    pairs = _collapsed(edges.select("src", "dst")).persist(StorageLevel.MEMORY_AND_DISK)
     if divisor is None:
         per_source = pairs.groupBy("src").agg(F.sum("mult").alias("div"))
     else:
@@ -153,4 +155,5 @@ def fixed_round_pagerank(
             nxt = received.select(F.col("dst").alias("id"), new_rank.alias("rank"))
         state, _ = loop.advance(nxt)
     layout.unpersist()
+    pairs.unpersist()
     return state.select("id", "rank")

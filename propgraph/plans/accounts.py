@@ -458,7 +458,9 @@ def shortest_distances_from_hub(spark: SparkSession, data_dir: str) -> DataFrame
 def weighted_route_dijkstra(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distances from the vertex with the most out-edges kept next to usernames; the largest double when unreachable."""
     g = load_account_graph(spark, data_dir)
-    d = shortest_distances(g.vertices.select("id"), g.edges, most_out_edges(g.edges), unreachable=LARGEST_DOUBLE)
+    accounts = _current(spark, data_dir).select(F.col("account_id").alias("src"))
+    source = most_out_edges(g.edges.join(accounts, "src", "left_semi"))
+    d = shortest_distances(g.vertices.select("id"), g.edges, source, unreachable=LARGEST_DOUBLE)
     routed = g.outer_join_vertices(d)
     return routed.vertices.select(F.col("id").alias("account_id"), "username", "distance")
 
