@@ -683,3 +683,22 @@ WHERE lower(trim(rel)) IN ('follows', 'is-friends-with', 'has-blocked', 'mention
 
 SAVE_LOAD_GRAPH_SQL = f"""{GRAPH_CTES}
 SELECT 'vertices' AS part, count(*) AS rows FROM v UNION ALL SELECT 'edges', count(*) FROM e"""
+
+PAGERANK_SQL = "WITH RECURSIVE " + GRAPH_CTES[len("WITH "):] + r""",
+od AS (SELECT src, CAST(count(*) AS DOUBLE) AS n FROM e GROUP BY src),
+pr(it, id, delta) AS (
+  SELECT 0, id, CAST(0.15 AS DOUBLE) FROM v
+  UNION ALL
+  SELECT p.it + 1, e.dst, CAST(0.85 AS DOUBLE) * sum(p.delta / od.n)
+  FROM pr p JOIN e ON e.src = p.id JOIN od ON od.src = p.id
+  WHERE p.delta > CAST(0.001 AS DOUBLE)
+  GROUP BY p.it, e.dst)
+SELECT id, sum(delta) AS rank FROM pr GROUP BY id"""
+
+CONNECTED_COMPONENTS_SQL = "WITH RECURSIVE " + GRAPH_CTES[len("WITH "):] + r""",
+u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+lab(id, label) AS (
+  SELECT id, id FROM v
+  UNION
+  SELECT u.b, l.label FROM lab l JOIN u ON u.a = l.id WHERE l.label < u.b)
+SELECT id, min(label) AS component FROM lab GROUP BY id"""

@@ -53,3 +53,22 @@ def citation_most_related_paper(spark: SparkSession, data_dir: str, tol: float =
     scores = personalized_pagerank(endpoints(e), e, source, tol)
     best = agg.top_k(scores.where(F.col("id") != F.lit(source)), "score", 1)
     return best.select(F.lit(source).cast("bigint").alias("source"), F.col("id").alias("paper_id"), "score")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names).
+CITATION_EDGES_CTE = r"""t AS (SELECT regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM citation_lines),
+e AS (SELECT CAST(regexp_extract(t, '^(\S+)\s+(\S+)$', 1) AS BIGINT) AS src,
+             CAST(regexp_extract(t, '^(\S+)\s+(\S+)$', 2) AS BIGINT) AS dst
+      FROM t WHERE t <> '' AND NOT starts_with(t, '#'))"""
+
+READ_EDGE_LIST_SQL = f"WITH {CITATION_EDGES_CTE} SELECT src, dst, 1 AS attr FROM e"
+
+CITATION_GRAPH_SUMMARY_SQL = f"""WITH {CITATION_EDGES_CTE},
+ind AS (SELECT dst AS id, count(*) AS d FROM e GROUP BY dst),
+outd AS (SELECT src AS id, count(*) AS d FROM e GROUP BY src),
+deg AS (SELECT id, count(*) AS d FROM (SELECT src AS id FROM e UNION ALL SELECT dst FROM e) GROUP BY id)
+SELECT (SELECT count(*) FROM (SELECT src FROM e UNION SELECT dst FROM e)) AS num_vertices,
+       (SELECT count(*) FROM e) AS num_edges,
+       (SELECT id FROM ind ORDER BY d DESC, id LIMIT 1) AS max_in_id, (SELECT max(d) FROM ind) AS max_in_degree,
+       (SELECT id FROM outd ORDER BY d DESC, id LIMIT 1) AS max_out_id, (SELECT max(d) FROM outd) AS max_out_degree,
+       (SELECT id FROM deg ORDER BY d DESC, id LIMIT 1) AS max_degree_id, (SELECT max(d) FROM deg) AS max_degree"""

@@ -45,3 +45,18 @@ def social_circles_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = sinks.circle_predictions(ego_circles(spark, data_dir))
     sinks.write_circles_csv(predictions, f"{work_dir(spark, 'social_circles_csv')}/circles.csv")
     return predictions
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names).
+READ_EGONETS_SQL = r"""WITH t AS (
+  SELECT CAST(regexp_extract(file, '([+-]?[0-9]+)\.egonet$', 1) AS BIGINT) AS ego_id,
+         regexp_replace(line, '\r$', '') AS l
+  FROM egonet_lines),
+d AS (
+  SELECT ego_id,
+         CAST(regexp_replace(split_part(l, ':', 1), '^\s+|\s+$', '', 'g') AS BIGINT) AS src,
+         list_filter(regexp_split_to_array(substr(l, strpos(l, ':') + 1), '\s+'), x -> x <> '') AS toks
+  FROM t WHERE regexp_replace(l, '\s', '', 'g') <> '')
+SELECT ego_id, src, CAST(unnest(toks) AS BIGINT) AS dst FROM d WHERE len(toks) > 0
+UNION ALL
+SELECT ego_id, src, src FROM d WHERE len(toks) = 0"""

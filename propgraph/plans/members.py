@@ -45,3 +45,12 @@ def follower_triangles_by_username(spark: SparkSession, data_dir: str) -> DataFr
     """Triangles through every member of the follow graph, with usernames."""
     e = read_table(spark, data_dir, "follows").select("src", "dst")
     return _attach(spark, data_dir, triangle_count(endpoints(e), e), "triangles")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names).
+READ_VERTEX_CSV_SQL = r"""WITH p AS (SELECT string_split(line, ',') AS f FROM member_lines)
+SELECT CAST(regexp_replace(f[1], '^\s+|\s+$', '', 'g') AS BIGINT) AS account_id,
+       regexp_replace(f[2], '^\s+|\s+$', '', 'g') AS username,
+       CASE WHEN len(f) >= 3 THEN regexp_replace(array_to_string(f[3:], ','), '^\s+|\s+$', '', 'g') END AS full_name
+FROM p
+WHERE len(f) >= 2 AND regexp_matches(regexp_replace(f[1], '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+$')"""

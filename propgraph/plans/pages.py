@@ -44,3 +44,37 @@ def pagerank_fixed(spark: SparkSession, data_dir: str, rounds: int = 20) -> Data
     """Twenty rounds of the simple rank update over page links keyed by id text."""
     pairs = link_text_pairs(read_table(spark, data_dir, "link_lines"))
     return fixed_round_pagerank(pairs, rounds).select(F.col("id").alias("page"), "rank")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names).
+PAGE_GRAPH_CTES = r"""tl AS (SELECT regexp_replace(line, '\r$', '') AS l FROM article_lines),
+titles AS (
+  SELECT CAST(split_part(l, chr(9), 1) AS BIGINT) AS id, min(substr(l, strpos(l, chr(9)) + 1)) AS title
+  FROM tl WHERE strpos(l, chr(9)) > 0 AND regexp_matches(split_part(l, chr(9), 1), '^[0-9]+$') GROUP BY 1),
+ll AS (SELECT regexp_replace(line, '\r$', '') AS l FROM link_lines),
+links AS (
+  SELECT CAST(split_part(l, chr(9), 1) AS BIGINT) AS src, CAST(split_part(l, chr(9), 2) AS BIGINT) AS dst
+  FROM ll WHERE regexp_matches(l, '^[0-9]+\t[0-9]+$')),
+v AS (
+  SELECT id, title FROM titles
+  UNION ALL
+  SELECT x.id, '' FROM (SELECT src AS id FROM links UNION SELECT dst FROM links) x
+  WHERE x.id NOT IN (SELECT id FROM titles))"""
+
+READ_GRAPH_TSV_SQL = f"""WITH {PAGE_GRAPH_CTES}
+SELECT v.id AS page_id, v.title,
+       (SELECT count(*) FROM links WHERE links.src = v.id) AS out_links,
+       (SELECT count(*) FROM links WHERE links.dst = v.id) AS in_links
+FROM v"""
+
+WIKI_TOP_RANKED_TITLES_SQL = f"""WITH RECURSIVE {PAGE_GRAPH_CTES},
+od AS (SELECT src, CAST(count(*) AS DOUBLE) AS n FROM links GROUP BY src),
+pr(it, id, delta) AS (
+  SELECT 0, id, CAST(0.15 AS DOUBLE) FROM v
+  UNION ALL
+  SELECT p.it + 1, links.dst, CAST(0.85 AS DOUBLE) * sum(p.delta / od.n)
+  FROM pr p JOIN links ON links.src = p.id JOIN od ON od.src = p.id
+  WHERE p.delta > CAST(0.001 AS DOUBLE)
+  GROUP BY p.it, links.dst),
+r AS (SELECT id, sum(delta) AS rank FROM pr GROUP BY id)
+SELECT r.id AS page_id, v.title, r.rank FROM r JOIN v ON v.id = r.id ORDER BY r.rank DESC, r.id LIMIT 10"""

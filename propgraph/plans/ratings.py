@@ -27,3 +27,8 @@ def svd_plus_plus_predictions(spark: SparkSession, data_dir: str, seed: int = 0)
     train = current_ratings(read_table(spark, data_dir, "ratings"))
     predictions, _ = svd_plus_plus(train, SvdConf(seed=seed))
     return predictions
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names).
+CURRENT_RATINGS_SQL = """SELECT user_id, item_id, rating, rated_at FROM ratings
+QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC) = 1 AND rating IS NOT NULL"""

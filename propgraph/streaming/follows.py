@@ -197,3 +197,17 @@ def streaming_daily_new_follows(spark: SparkSession, data_dir: str) -> DataFrame
 def streaming_edge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed edge table upserted from the stored follow table read as a stream."""
     return edge_upsert(spark, data_dir.rstrip("/"), FOLLOWS_FILE)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names): the
+# results the streaming jobs reach once the whole table has been read.
+STREAMING_IN_DEGREE_SQL = """SELECT dst AS id, count(*) AS in_degree FROM (SELECT DISTINCT * FROM follows)
+WHERE ingested_at - created_at <= INTERVAL 2 DAYS GROUP BY dst"""
+
+STREAMING_DAILY_NEW_FOLLOWS_SQL = """SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, lower(trim(rel)) AS rel, count(*) AS n
+FROM (SELECT DISTINCT * FROM follows) WHERE ingested_at - created_at <= INTERVAL 2 DAYS GROUP BY 1, 2"""
+
+STREAMING_EDGE_UPSERT_SQL = """SELECT src, dst, lower(trim(rel)) AS rel, min(created_at) AS first_created_at,
+  max(created_at) AS last_created_at, count(*) AS events,
+  first(weight ORDER BY created_at DESC, ingested_at DESC, weight DESC NULLS LAST) AS last_weight
+FROM (SELECT DISTINCT * FROM follows) GROUP BY 1, 2, 3"""
