@@ -55,7 +55,7 @@ READ_EGONETS_SQL = r"""WITH t AS (
 d AS (
   SELECT ego_id,
          CAST(regexp_replace(split_part(l, ':', 1), '^\s+|\s+$', '', 'g') AS BIGINT) AS src,
-         list_filter(regexp_split_to_array(substr(l, strpos(l, ':') + 1), '\s+'), x -> x <> '') AS toks
+         list_filter(regexp_split_to_array(substr(l, strpos(l, ':') + 1), '\s+'), lambda x: x <> '') AS toks
   FROM t WHERE regexp_replace(l, '\s', '', 'g') <> '')
 SELECT ego_id, src, CAST(unnest(toks) AS BIGINT) AS dst FROM d WHERE len(toks) > 0
 UNION ALL
