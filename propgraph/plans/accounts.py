@@ -343,7 +343,11 @@ def most_followed_usernames(spark: SparkSession, data_dir: str, k: int = 10) ->
     follows = relation_edges(read_table(spark, data_dir, "follows"), FOLLOWS)
     top = agg.top_k(agg.distinct_in_neighbors(follows), "followers", k)
     names = _current(spark, data_dir).select(F.col("account_id").alias("id"), "username")
-    return top.join(names, "id", "left").select("id", "username", "followers")
+    # ``top`` has k rows, so broadcasting it is bounded; the join loses the order, so sort the k rows again.
+    return (
+        F.broadcast(top).join(names, "id", "left").select("id", "username", "followers")
+        .orderBy(F.col("followers").desc(), "id")
+    )
 
 
 # ----------------------------------------------------------------- ranking
@@ -367,7 +371,7 @@ def follows_influence_top(spark: SparkSession, data_dir: str, k: int = 10, tol:
     e = relation_edges(_edges(spark, data_dir), FOLLOWS).select("src", "dst")
     top = agg.top_k(delta_pagerank(endpoints(e), e, tol), "rank", k)
     names = _current(spark, data_dir).select(F.col("account_id").alias("id"), "username")
-    return top.join(names, "id", "left").select("id", "username", "rank")
+    return F.broadcast(top).join(names, "id", "left").select("id", "username", "rank").orderBy(F.col("rank").desc(), "id")
 
 
 def personalized_pagerank_scores(spark: SparkSession, data_dir: str, tol: float = 0.001) -> DataFrame:
@@ -702,3 +706,197 @@ lab(id, label) AS (
   UNION
   SELECT u.b, l.label FROM lab l JOIN u ON u.a = l.id WHERE l.label < u.b)
 SELECT id, min(label) AS component FROM lab GROUP BY id"""
+
+
+def delta_pagerank_cte(vertices: str, edges: str, tol: str, seed: str = "CAST(0.15 AS DOUBLE)") -> str:
+    """CTEs ``od`` and ``pr(it, id, delta)`` of the delta PageRank rule over two named relations.
+
+    ``vertices`` has ``id`` and ``edges`` has ``src, dst``; a vertex's rank
+    is the sum of its deltas over all rounds.  ``seed`` is the start delta
+    (a SQL expression over the vertex columns); rows seeded with 0 never send.
+    """
+    return f"""od AS (SELECT src, CAST(count(*) AS DOUBLE) AS n FROM {edges} GROUP BY src),
+pr(it, id, delta) AS (
+  SELECT 0, id, CAST({seed} AS DOUBLE) FROM {vertices}
+  UNION ALL
+  SELECT p.it + 1, x.dst, CAST(0.85 AS DOUBLE) * sum(p.delta / od.n)
+  FROM pr p JOIN {edges} x ON x.src = p.id JOIN od ON od.src = p.id
+  WHERE p.delta > CAST({tol} AS DOUBLE)
+  GROUP BY p.it, x.dst)"""
+
+
+def components_cte(vertices: str, edges: str, prefix: str = "") -> str:
+    """CTEs ending in ``<prefix>cc(id, component)``: the smallest id reachable ignoring direction."""
+    return f"""{prefix}u AS (SELECT src AS a, dst AS b FROM {edges} UNION SELECT dst, src FROM {edges}),
+{prefix}lab(id, label) AS (
+  SELECT id, id FROM {vertices}
+  UNION
+  SELECT w.b, l.label FROM {prefix}lab l JOIN {prefix}u w ON w.a = l.id WHERE l.label < w.b),
+{prefix}cc AS (SELECT id, min(label) AS component FROM {prefix}lab GROUP BY id)"""
+
+
+def triangles_cte(vertices: str, edges: str) -> str:
+    """CTE ``tri(id, triangles)``: triangles through each vertex of the simple undirected graph."""
+    return f"""s AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM {edges} WHERE src <> dst),
+t AS (SELECT x.a, x.b, y.b AS c FROM s x JOIN s y ON y.a = x.a AND y.b > x.b JOIN s z ON z.a = x.b AND z.b = y.b),
+corners AS (SELECT a AS id FROM t UNION ALL SELECT b FROM t UNION ALL SELECT c FROM t),
+tri AS (SELECT vv.id, count(corners.id) AS triangles FROM {vertices} vv LEFT JOIN corners ON corners.id = vv.id GROUP BY vv.id)"""
+
+
+RECURSIVE_GRAPH_CTES = "WITH RECURSIVE " + GRAPH_CTES[len("WITH "):]
+
+COMPONENT_MEMBERS_SQL = f"""{RECURSIVE_GRAPH_CTES},
+{components_cte("v", "e")}
+SELECT component, count(*) AS size, list_sort(list(id)) AS members FROM cc GROUP BY component"""
+
+COMPONENT_SIZE_DISTRIBUTION_SQL = f"""{RECURSIVE_GRAPH_CTES},
+{components_cte("v", "e")}
+SELECT size, count(*) AS components FROM (SELECT component, count(*) AS size FROM cc GROUP BY component) GROUP BY size"""
+
+VALID_SUBGRAPH_CTES = """sv AS (SELECT id FROM v WHERE id IN (SELECT account_id FROM cur)),
+se AS (SELECT * FROM e WHERE src IN (SELECT id FROM sv) AND dst IN (SELECT id FROM sv))"""
+
+MASKED_COMPONENTS_SQL = f"""{RECURSIVE_GRAPH_CTES},
+{components_cte("v", "e")},
+{VALID_SUBGRAPH_CTES},
+{components_cte("sv", "se", "s")}
+SELECT sv.id, cc.component AS masked_label, scc.component AS recomputed_label
+FROM sv JOIN cc ON cc.id = sv.id JOIN scc ON scc.id = sv.id"""
+
+LARGEST_COMPONENT_EDGES_SQL = f"""{RECURSIVE_GRAPH_CTES},
+{components_cte("v", "e")},
+{VALID_SUBGRAPH_CTES},
+ke AS (SELECT se.*, cc.component FROM se JOIN cc ON cc.id = se.src),
+best AS (SELECT component FROM ke GROUP BY component ORDER BY count(*) DESC, component LIMIT 1)
+SELECT src, dst, rel, weight, created_at, ingested_at, component FROM ke WHERE component IN (SELECT component FROM best)"""
+
+TRIANGLE_COUNT_SQL = f"""{GRAPH_CTES},
+{triangles_cte("v", "e")}
+SELECT id, triangles FROM tri"""
+
+
+def _label_rounds(steps: int) -> str:
+    rounds = ["l0 AS (SELECT id, id AS label FROM v)"]
+    for r in range(1, steps + 1):
+        rounds.append(
+            f"""l{r} AS (
+  SELECT l.id, coalesce(b.label, l.label) AS label
+  FROM l{r - 1} l LEFT JOIN (
+    SELECT m.id, s.label, count(*) AS votes FROM msg m JOIN l{r - 1} s ON s.id = m.frm
+    GROUP BY m.id, s.label
+    QUALIFY row_number() OVER (PARTITION BY m.id ORDER BY count(*) DESC, s.label) = 1) b ON b.id = l.id)"""
+        )
+    return ",\n".join(rounds)
+
+
+LABEL_PROPAGATION_SQL = f"""{GRAPH_CTES},
+msg AS (SELECT dst AS id, src AS frm FROM e UNION ALL SELECT src, dst FROM e),
+{_label_rounds(5)}
+SELECT id, label FROM l5"""
+
+SOURCE_CTE = "hub AS (SELECT src AS id FROM e GROUP BY src ORDER BY count(*) DESC, src LIMIT 1)"
+
+WEIGHTED_PATH_CTES = f"""{SOURCE_CTE},
+w AS (SELECT src, dst, CAST(min(weight) AS DOUBLE) AS w FROM e WHERE weight IS NOT NULL GROUP BY src, dst),
+sp(id, d) USING KEY (id) AS (
+  SELECT id, CAST(0 AS DOUBLE) FROM hub
+  UNION
+  SELECT x.dst, x.d FROM (
+    SELECT w.dst, min(s.d + w.w) AS d FROM sp s JOIN w ON w.src = s.id GROUP BY w.dst) x
+  LEFT JOIN recurring.sp r ON r.id = x.dst
+  WHERE r.d IS NULL OR x.d < r.d)"""
+
+SHORTEST_DISTANCES_SQL = f"""{RECURSIVE_GRAPH_CTES},
+{WEIGHTED_PATH_CTES}
+SELECT v.id, sp.d AS distance FROM v LEFT JOIN sp ON sp.id = v.id"""
+
+WEIGHTED_ROUTE_DIJKSTRA_SQL = f"""{RECURSIVE_GRAPH_CTES},
+{WEIGHTED_PATH_CTES.replace("FROM e GROUP BY src ORDER BY", "FROM e WHERE src IN (SELECT account_id FROM cur) GROUP BY src ORDER BY", 1)}
+SELECT v.id AS account_id, v.username, coalesce(sp.d, CAST(1.7976931348623157e308 AS DOUBLE)) AS distance
+FROM v LEFT JOIN sp ON sp.id = v.id"""
+
+LANDMARK_DISTANCES_SQL = f"""WITH RECURSIVE {EDGES_CTE},
+lm AS (SELECT dst AS id FROM e GROUP BY dst ORDER BY count(*) DESC, dst LIMIT 3),
+p AS (SELECT DISTINCT src, dst FROM e),
+bfs(id, landmark, hops) USING KEY (id, landmark) AS (
+  SELECT id, id, 0 FROM lm
+  UNION
+  SELECT x.id, x.landmark, x.hops FROM (
+    SELECT p.src AS id, b.landmark, min(b.hops) + 1 AS hops FROM bfs b JOIN p ON p.dst = b.id GROUP BY p.src, b.landmark) x
+  LEFT JOIN recurring.bfs r ON r.id = x.id AND r.landmark = x.landmark
+  WHERE r.id IS NULL)
+SELECT id, landmark, CAST(hops AS INTEGER) AS hops FROM bfs"""
+
+PREGEL_MAX_UPSTREAM_AGE_SQL = f"""{RECURSIVE_GRAPH_CTES},
+p AS (SELECT DISTINCT src, dst FROM e),
+reach(id, age) AS (
+  SELECT id, age FROM v WHERE age IS NOT NULL
+  UNION
+  SELECT p.dst, r.age FROM reach r JOIN p ON p.src = r.id)
+SELECT v.id, max(reach.age) AS max_age FROM v LEFT JOIN reach ON reach.id = v.id GROUP BY v.id"""
+
+ITERATE_VERTICES_SQL = f"""{RECURSIVE_GRAPH_CTES},
+it(id, i, value) AS (
+  SELECT id, 0, CAST(age AS BIGINT) FROM v
+  UNION ALL
+  SELECT id, i + 1, CAST(floor((value * (i + 1)) / 17.0) AS BIGINT) FROM it WHERE i < 500)
+SELECT id, value FROM it WHERE i = 500"""
+
+ENDPOINTS_CTE = "ev AS (SELECT src AS id FROM e UNION SELECT dst FROM e)"
+
+PAGERANK_TRIPLETS_SQL = f"""WITH RECURSIVE {EDGES_CTE},
+{ENDPOINTS_CTE},
+{delta_pagerank_cte("ev", "e", "0.001")},
+r AS (SELECT id, sum(delta) AS rank FROM pr GROUP BY id)
+SELECT e.src, e.dst, s.rank AS src_rank, d.rank AS dst_rank, 1.0 / od.n AS share
+FROM e JOIN r s ON s.id = e.src JOIN r d ON d.id = e.dst JOIN od ON od.src = e.src"""
+
+FOLLOWS_INFLUENCE_TOP_SQL = f"""WITH RECURSIVE {CURRENT_ACCOUNTS_CTE},
+fe AS (SELECT DISTINCT src, dst, rel, weight, created_at, ingested_at FROM follows WHERE lower(trim(rel)) = 'follows'),
+fv AS (SELECT src AS id FROM fe UNION SELECT dst FROM fe),
+{delta_pagerank_cte("fv", "fe", "0.001")},
+r AS (SELECT id, sum(delta) AS rank FROM pr GROUP BY id ORDER BY rank DESC, id LIMIT 10)
+SELECT r.id, c.username, r.rank FROM r LEFT JOIN cur c ON c.account_id = r.id"""
+
+PERSONALIZED_PAGERANK_SQL = f"""WITH RECURSIVE {EDGES_CTE},
+{SOURCE_CTE},
+{ENDPOINTS_CTE},
+{delta_pagerank_cte("ev", "e", "0.001", "CASE WHEN id = (SELECT id FROM hub) THEN 1.0 ELSE 0.0 END")},
+r AS (SELECT id, sum(delta) AS rank FROM pr GROUP BY id)
+SELECT id, rank / (SELECT sum(rank) FROM r) AS score FROM r WHERE rank > 0"""
+
+PAGERANK_IN_WEIGHT_SQL = f"""WITH RECURSIVE {EDGES_CTE},
+w AS (SELECT dst AS id, sum(coalesce(weight, 0)) AS s FROM e GROUP BY dst),
+dv AS (SELECT x.src, CASE WHEN w.s IS NULL OR w.s = 0 THEN 1.0 ELSE CAST(w.s AS DOUBLE) END AS d
+       FROM (SELECT DISTINCT src FROM e) x LEFT JOIN w ON w.id = x.src),
+pr(it, id, rank) AS (
+  SELECT 0, src, CAST(1.0 AS DOUBLE) FROM dv
+  UNION ALL
+  SELECT p.it + 1, e.dst, CAST(0.15 AS DOUBLE) + CAST(0.85 AS DOUBLE) * sum(p.rank / dv.d)
+  FROM pr p JOIN e ON e.src = p.id JOIN dv ON dv.src = p.id
+  WHERE p.it < 40 GROUP BY p.it, e.dst)
+SELECT id, rank FROM pr WHERE it = 40"""
+
+XML_ESCAPED = (
+    "replace(replace(replace(replace(replace(coalesce({x}, ''), '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), "
+    "'\"', '&quot;'), '''', '&apos;')"
+)
+
+GRAPH_GEXF_EXPORT_SQL = f"""{GRAPH_CTES},
+doc AS (
+  SELECT 0 AS sec, 0 AS k1, 0 AS k2, '' AS k3, '<?xml version="1.0" encoding="UTF-8"?>' AS line
+  UNION ALL SELECT 0, 1, 0, '', '<gexf xmlns="http://www.gexf.net/1.2draft" version="1.2">'
+  UNION ALL SELECT 0, 2, 0, '', '  <graph mode="static" defaultedgetype="directed">'
+  UNION ALL SELECT 0, 3, 0, '', '    <nodes>'
+  UNION ALL SELECT 1, id, 0, '', '      <node id="' || id || '" label="' || {XML_ESCAPED.format(x="username")} || '" />' FROM v
+  UNION ALL SELECT 2, 0, 0, '', '    </nodes>'
+  UNION ALL SELECT 2, 1, 0, '', '    <edges>'
+  UNION ALL SELECT 3, src, dst, coalesce(rel, ''),
+    '      <edge source="' || src || '" target="' || dst || '" label="' || {XML_ESCAPED.format(x="rel")} || '" />' FROM e
+  UNION ALL SELECT 4, 0, 0, '', '    </edges>'
+  UNION ALL SELECT 4, 1, 0, '', '  </graph>'
+  UNION ALL SELECT 4, 2, 0, '', '</gexf>')
+SELECT row_number() OVER (ORDER BY sec, k1, k2, k3) AS line_no, line FROM doc"""
+
+VERTEX_JSON_EXPORT_SQL = f"""{GRAPH_CTES}
+SELECT id, '[' || id || ',' || coalesce(CAST(to_json(username) AS VARCHAR), 'null') || ']' AS json FROM v"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from propgraph.graph import endpoints
 from propgraph.operators import aggregate as agg
 from propgraph.operators.ranking import personalized_pagerank
-from propgraph.plans.accounts import most_out_edges
+from propgraph.plans.accounts import delta_pagerank_cte, most_out_edges
 from propgraph.sources.tables import read_table
 from propgraph.sources.text import parse_edge_list
 
@@ -72,3 +72,11 @@ SELECT (SELECT count(*) FROM (SELECT src FROM e UNION SELECT dst FROM e)) AS num
        (SELECT id FROM ind ORDER BY d DESC, id LIMIT 1) AS max_in_id, (SELECT max(d) FROM ind) AS max_in_degree,
        (SELECT id FROM outd ORDER BY d DESC, id LIMIT 1) AS max_out_id, (SELECT max(d) FROM outd) AS max_out_degree,
        (SELECT id FROM deg ORDER BY d DESC, id LIMIT 1) AS max_degree_id, (SELECT max(d) FROM deg) AS max_degree"""
+
+CITATION_MOST_RELATED_PAPER_SQL = f"""WITH RECURSIVE {CITATION_EDGES_CTE},
+hub AS (SELECT src AS id FROM e GROUP BY src ORDER BY count(*) DESC, src LIMIT 1),
+ev AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
+{delta_pagerank_cte("ev", "e", "0.001", "CASE WHEN id = (SELECT id FROM hub) THEN 1.0 ELSE 0.0 END")},
+r AS (SELECT id, sum(delta) AS rank FROM pr GROUP BY id)
+SELECT (SELECT id FROM hub) AS source, r.id AS paper_id, r.rank / (SELECT sum(rank) FROM r) AS score
+FROM r WHERE r.id <> (SELECT id FROM hub) ORDER BY r.rank DESC, r.id LIMIT 1"""

@@ -48,7 +48,7 @@ def social_circles_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect, tables as views under their own names).
-READ_EGONETS_SQL = r"""WITH t AS (
+EGONET_EDGES_CTE = r"""t AS (
   SELECT CAST(regexp_extract(file, '([+-]?[0-9]+)\.egonet$', 1) AS BIGINT) AS ego_id,
          regexp_replace(line, '\r$', '') AS l
   FROM egonet_lines),
@@ -56,7 +56,27 @@ d AS (
   SELECT ego_id,
          CAST(regexp_replace(split_part(l, ':', 1), '^\s+|\s+$', '', 'g') AS BIGINT) AS src,
          list_filter(regexp_split_to_array(substr(l, strpos(l, ':') + 1), '\s+'), lambda x: x <> '') AS toks
-  FROM t WHERE regexp_replace(l, '\s', '', 'g') <> '')
+  FROM t WHERE regexp_replace(l, '\s', '', 'g') <> ''),
+ee AS (
 SELECT ego_id, src, CAST(unnest(toks) AS BIGINT) AS dst FROM d WHERE len(toks) > 0
 UNION ALL
-SELECT ego_id, src, src FROM d WHERE len(toks) = 0"""
+SELECT ego_id, src, src FROM d WHERE len(toks) = 0)"""
+
+READ_EGONETS_SQL = f"WITH {EGONET_EDGES_CTE} SELECT ego_id, src, dst FROM ee"
+
+EGO_COMPONENTS_CTE = """eu AS (SELECT ego_id, src AS a, dst AS b FROM ee UNION SELECT ego_id, dst, src FROM ee),
+evx AS (SELECT ego_id, a AS id FROM eu UNION SELECT ego_id, b FROM eu),
+elab(ego_id, id, label) AS (
+  SELECT ego_id, id, id FROM evx
+  UNION
+  SELECT eu.ego_id, eu.b, l.label FROM elab l JOIN eu ON eu.ego_id = l.ego_id AND eu.a = l.id WHERE l.label < eu.b),
+ecc AS (SELECT ego_id, id, min(label) AS circle FROM elab GROUP BY ego_id, id)"""
+
+EGO_CIRCLES_SQL = f"""WITH RECURSIVE {EGONET_EDGES_CTE},
+{EGO_COMPONENTS_CTE}
+SELECT ego_id, circle, list_sort(list(id)) AS members FROM ecc GROUP BY ego_id, circle"""
+
+SOCIAL_CIRCLES_CSV_SQL = f"""WITH RECURSIVE {EGONET_EDGES_CTE},
+{EGO_COMPONENTS_CTE},
+c AS (SELECT ego_id, circle, array_to_string(list_sort(list(id)), ' ') AS m FROM ecc GROUP BY ego_id, circle)
+SELECT ego_id AS UserId, string_agg(m, ';' ORDER BY circle) AS Prediction FROM c GROUP BY ego_id"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from propgraph.graph import endpoints
 from propgraph.operators.community import connected_components, triangle_count
 from propgraph.operators.ranking import delta_pagerank
+from propgraph.plans.accounts import components_cte, delta_pagerank_cte, triangles_cte
 from propgraph.session import work_dir
 from propgraph.sources.tables import follow_edges, read_table
 from propgraph.sources.text import member_names, parse_vertex_csv
@@ -54,3 +55,30 @@ SELECT CAST(regexp_replace(f[1], '^\s+|\s+$', '', 'g') AS BIGINT) AS account_id,
        CASE WHEN len(f) >= 3 THEN regexp_replace(array_to_string(f[3:], ','), '^\s+|\s+$', '', 'g') END AS full_name
 FROM p
 WHERE len(f) >= 2 AND regexp_matches(regexp_replace(f[1], '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+$')"""
+
+MEMBERS_CTE = r"""mp AS (SELECT string_split(line, ',') AS f FROM member_lines),
+members AS (
+  SELECT CAST(regexp_replace(f[1], '^\s+|\s+$', '', 'g') AS BIGINT) AS account_id,
+         min(regexp_replace(f[2], '^\s+|\s+$', '', 'g')) AS username
+  FROM mp
+  WHERE len(f) >= 2 AND regexp_matches(regexp_replace(f[1], '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+$')
+  GROUP BY 1)"""
+
+FOLLOWER_RANK_BY_USERNAME_SQL = f"""WITH RECURSIVE {MEMBERS_CTE},
+e AS (SELECT DISTINCT src, dst, rel, weight, created_at, ingested_at FROM follows),
+ev AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
+{delta_pagerank_cte("ev", "e", "0.0001")},
+r AS (SELECT id, sum(delta) AS rank FROM pr GROUP BY id)
+SELECT members.account_id, members.username, r.rank FROM members JOIN r ON r.id = members.account_id"""
+
+FOLLOWER_COMPONENTS_BY_USERNAME_SQL = f"""WITH RECURSIVE {MEMBERS_CTE},
+e AS (SELECT src, dst FROM follows),
+ev AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
+{components_cte("ev", "e")}
+SELECT members.account_id, members.username, cc.component FROM members JOIN cc ON cc.id = members.account_id"""
+
+FOLLOWER_TRIANGLES_BY_USERNAME_SQL = f"""WITH {MEMBERS_CTE},
+e AS (SELECT src, dst FROM follows),
+ev AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
+{triangles_cte("ev", "e")}
+SELECT members.account_id, members.username, tri.triangles FROM members JOIN tri ON tri.id = members.account_id"""

@@ -37,7 +37,11 @@ def wiki_top_ranked_titles(spark: SparkSession, data_dir: str, k: int = 10, tol:
     g = page_graph(spark, data_dir)
     ranks = delta_pagerank(g.vertices.select("id"), g.edges, tol)
     top = agg.top_k(ranks, "rank", k)
-    return top.join(g.vertices, "id").select(F.col("id").alias("page_id"), "title", "rank")
+    return (
+        F.broadcast(top).join(g.vertices, "id")
+        .select(F.col("id").alias("page_id"), "title", "rank")
+        .orderBy(F.col("rank").desc(), "page_id")
+    )
 
 
 def pagerank_fixed(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
@@ -78,3 +82,14 @@ pr(it, id, delta) AS (
   GROUP BY p.it, links.dst),
 r AS (SELECT id, sum(delta) AS rank FROM pr GROUP BY id)
 SELECT r.id AS page_id, v.title, r.rank FROM r JOIN v ON v.id = r.id ORDER BY r.rank DESC, r.id LIMIT 10"""
+
+PAGERANK_FIXED_SQL = r"""WITH RECURSIVE ll AS (SELECT regexp_replace(line, '\r$', '') AS l FROM link_lines),
+links AS (SELECT split_part(l, chr(9), 1) AS src, split_part(l, chr(9), 2) AS dst FROM ll WHERE regexp_matches(l, '^[0-9]+\t[0-9]+$')),
+od AS (SELECT src, CAST(count(*) AS DOUBLE) AS n FROM links GROUP BY src),
+pr(it, page, rank) AS (
+  SELECT 0, src, CAST(1.0 AS DOUBLE) FROM od
+  UNION ALL
+  SELECT p.it + 1, links.dst, CAST(0.15 AS DOUBLE) + CAST(0.85 AS DOUBLE) * sum(p.rank / od.n)
+  FROM pr p JOIN links ON links.src = p.page JOIN od ON od.src = p.page
+  WHERE p.it < 20 GROUP BY p.it, links.dst)
+SELECT page, rank FROM pr WHERE it = 20"""
