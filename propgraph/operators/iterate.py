@@ -86,24 +86,30 @@ class Rounds:
 
 @contextmanager
 def loop_settings(spark):
-    """Session settings for the duration of an iterative loop.
-
-    Adaptive execution is switched off while a loop runs and restored after
-    it: the loop's edge layout and vertex state are hash-partitioned alike
-    by construction (see ``MessageEdges``), hot sources are split off
-    explicitly, and re-planning every one of hundreds of small per-round
-    stages costs more than it can save.
+    """Session settings for the duration of an iterative loop, restored after it.
+
+    Adaptive execution and its skew-join handling stay on inside loops.
+    Several round bodies join edge rows to one row per vertex on a key that
+    can be very hot: the centre of a star in connected components once a
+    giant component forms, or the most-followed account when ``pregel``
+    attaches destination values.  Adaptive execution splits such a skewed
+    partition into several tasks and replicates the single matching row.
+    Joins whose inputs are already hash-partitioned alike (the cached edge
+    layout of ``MessageEdges`` and the vertex state) need no exchange either
+    way, so their co-partitioning is unaffected.
     """
-    key = "spark.sql.adaptive.enabled"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+    keys = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    previous = {key: spark.conf.get(key, None) for key in keys}
+    for key in keys:
+        spark.conf.set(key, "true")
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def iterative(func):
