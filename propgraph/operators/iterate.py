@@ -26,6 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propgraph.operators.messaging import MessageEdges
 from propgraph.session import checkpoint_root
 
 DEFAULT_CHECKPOINT_EVERY = 1
@@ -162,22 +163,32 @@ def pregel(
     state = state.withColumn("_active", F.lit(True))
     state, _ = loop.advance(state)
 
+    # Edges are laid out once by ``src`` (hot sources split off), so attaching
+    # source values never shuffles the edges.  Each round then keeps only the
+    # edges with an active end: the active set is one column of ids, which
+    # adaptive execution broadcasts once it is small, so in the later rounds
+    # of a shrinking frontier only the surviving edges are shuffled to meet
+    # their destination values.
     edge_cols = [c for c in edges.columns if c not in ("src", "dst")]
-    plain_edges = loop.hold(edges.select("src", "dst", *edge_cols))
+    layout = MessageEdges(edges.select("src", "dst", *edge_cols))
 
     while True:
         if loop.round > max_rounds:
             loop.release()
+            layout.unpersist()
             if must_converge:
                 raise ConvergenceError(f"pregel did not converge in {max_rounds} rounds")
             break
-        s = state.select(F.col("id").alias("_sid"), F.col("value").alias("src_value"), F.col("_active").alias("_sa"))
-        d = state.select(F.col("id").alias("_did"), F.col("value").alias("dst_value"), F.col("_active").alias("_da"))
-        t = (
-            plain_edges.join(s, plain_edges["src"] == s["_sid"])
-            .join(d, plain_edges["dst"] == d["_did"])
-            .where(F.col("_sa") | F.col("_da"))
+        src_values = state.select("id", F.col("value").alias("src_value"), F.col("_active").alias("_sa"))
+        active = state.where(F.col("_active")).select(F.col("id").alias("_aid"))
+        from_src = layout.gather(src_values)
+        candidates = (
+            from_src.join(active, from_src["dst"] == active["_aid"], "left")
+            .where(F.col("_sa") | F.col("_aid").isNotNull())
+            .drop("_aid")
         )
+        d = state.select(F.col("id").alias("_did"), F.col("value").alias("dst_value"))
+        t = candidates.join(d, candidates["dst"] == d["_did"]).drop("_did")
         parts = []
         if send_to_dst is not None:
             parts.append(t.select(F.col("dst").alias("id"), send_to_dst(F.col("src_value"), F.col("dst_value")).alias("msg")))
@@ -196,7 +207,7 @@ def pregel(
         if received == 0:
             break
     result = state.select("id", "value")
-    plain_edges.unpersist()
+    layout.unpersist()
     return result
 
 
