@@ -20,8 +20,12 @@ def basket_top_parts(spark: SparkSession, data_dir: str, k: int = 10, tol: float
     """The ``k`` most central parts of the basket graph by PageRank, with names."""
     g = _graph(spark, data_dir)
     top = agg.top_k(delta_pagerank(g.vertices.select("id"), g.edges, tol), "rank", k)
-    # ``top`` has k rows, so broadcasting it is bounded; the join loses the order, so sort the k rows again.
-    return F.broadcast(top).join(g.vertices, "id").select("id", "name", "rank").orderBy(F.col("rank").desc(), "id")
+    # Names come from part rows only (endpoints without one have none), so the
+    # k ids meet the part table directly instead of re-deriving the vertex set
+    # from the order lines.  ``top`` has k rows, so broadcasting it is bounded;
+    # the join loses the order, so the k rows are sorted again.
+    names = read_table(spark, data_dir, "part").select(F.col("p_partkey").alias("id"), F.col("p_name").alias("name"))
+    return F.broadcast(top).join(names, "id", "left").select("id", "name", "rank").orderBy(F.col("rank").desc(), "id")
 
 
 def basket_sparse_components(spark: SparkSession, data_dir: str, max_weight: int = 2) -> DataFrame:

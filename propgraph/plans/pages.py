@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from propgraph.operators import aggregate as agg
 from propgraph.operators.ranking import delta_pagerank, fixed_round_pagerank
 from propgraph.sources.tables import read_table
-from propgraph.sources.text import link_text_pairs, parse_graph_tsv
+from propgraph.sources.text import link_text_pairs, parse_graph_tsv, parse_titles
 
 
 def page_graph(spark: SparkSession, data_dir: str):
@@ -37,9 +37,12 @@ def wiki_top_ranked_titles(spark: SparkSession, data_dir: str, k: int = 10, tol:
     g = page_graph(spark, data_dir)
     ranks = delta_pagerank(g.vertices.select("id"), g.edges, tol)
     top = agg.top_k(ranks, "rank", k)
+    # Only titled pages have a title; the k ids meet the parsed titles directly
+    # instead of re-deriving the vertex set from the link lines.
+    titles = parse_titles(read_table(spark, data_dir, "article_lines"))
     return (
-        F.broadcast(top).join(g.vertices, "id")
-        .select(F.col("id").alias("page_id"), "title", "rank")
+        F.broadcast(top).join(titles, "id", "left")
+        .select(F.col("id").alias("page_id"), F.coalesce("title", F.lit("")).alias("title"), "rank")
         .orderBy(F.col("rank").desc(), "page_id")
     )
 
