@@ -40,8 +40,8 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_edges(read_table(spark, data_dir, "follows"))
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_accounts(read_table(spark, data_dir, "accounts"))
+def _current(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return latest_accounts(read_table(spark, data_dir, "accounts"), columns)
 
 
 def most_out_edges(edges: DataFrame) -> int:
@@ -120,7 +120,7 @@ def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge with both endpoints' current username and age."""
-    g = load_account_graph(spark, data_dir)
+    g = load_account_graph(spark, data_dir, attrs=["username", "age"])
     return g.triplets(["username", "age"], ["username", "age"]).select(
         "src", "src_username", "src_age", "dst", "dst_username", "dst_age", "rel", "weight"
     )
@@ -128,7 +128,7 @@ def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current accounts older than 30."""
-    return _current(spark, data_dir).where(F.col("age") > 30).select(F.col("account_id").alias("id"), "username", "age")
+    return _current(spark, data_dir, ["username", "age"]).where(F.col("age") > 30).select(F.col("account_id").alias("id"), "username", "age")
 
 
 def filter_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,14 +138,14 @@ def filter_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges with weight above 5 and both endpoints' usernames."""
-    g = load_account_graph(spark, data_dir)
+    g = load_account_graph(spark, data_dir, attrs=["username"])
     heavy = Graph(g.vertices, g.edges.where(F.col("weight") > 5))
     return heavy.triplets(["username"], ["username"]).select("src", "src_username", "dst", "dst_username", "weight")
 
 
 def map_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current accounts with ten years added to their age."""
-    return _current(spark, data_dir).select(
+    return _current(spark, data_dir, ["username", "age"]).select(
         F.col("account_id").alias("id"), "username", (F.col("age") + 10).alias("age")
     )
 
@@ -158,7 +158,7 @@ def map_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag edges whose source's current username contains an 'a' (any case)."""
-    g = load_account_graph(spark, data_dir)
+    g = load_account_graph(spark, data_dir, attrs=["username"])
     flagged = g.map_triplets(
         ["username"], [], flag=F.coalesce(F.lower("src_username").contains("a"), F.lit(False))
     )
@@ -167,7 +167,7 @@ def map_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """'<source> is the <relation> of <destination>' per edge; NULL if any part is NULL."""
-    g = load_account_graph(spark, data_dir)
+    g = load_account_graph(spark, data_dir, attrs=["username"])
     t = g.triplets(["username"], ["username"])
     return t.select(
         "src", "dst", F.concat("src_username", F.lit(" is the "), "rel", F.lit(" of "), "dst_username").alias("description")
@@ -202,7 +202,7 @@ def subgraph_by_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subgraph_by_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts aged 30 or more, and the edges with both ends among them."""
-    g = load_account_graph(spark, data_dir)
+    g = load_account_graph(spark, data_dir, attrs=["age"])
     return g.subgraph_by_vertices(F.col("age") >= 30).edges.select(*EDGE_COLUMNS)
 
 
@@ -216,7 +216,7 @@ def mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_singletons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices that touch at least one edge (a self-loop suffices)."""
-    return load_account_graph(spark, data_dir).remove_singletons().vertices.select("id", "username")
+    return load_account_graph(spark, data_dir, attrs=["username"]).remove_singletons().vertices.select("id", "username")
 
 
 # ------------------------------------------------------------- aggregation
@@ -282,7 +282,7 @@ def count_where(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("src") == F.col("dst")).alias("edges_self_loop"),
     )
     role = F.col("role")
-    a = _current(spark, data_dir).agg(
+    a = _current(spark, data_dir, ["role"]).agg(
         F.count_if(role == "member").alias("role_member"),
         F.count_if(role == "creator").alias("role_creator"),
         F.count_if(role == "staff").alias("role_staff"),
@@ -295,18 +295,18 @@ def count_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def degree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex with username, age, in-degree and out-degree (0 when absent)."""
-    return agg.degree_profile(load_account_graph(spark, data_dir), ["username", "age"])
+    return agg.degree_profile(load_account_graph(spark, data_dir, attrs=["username", "age"]), ["username", "age"])
 
 
 def balanced_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices whose in-degree equals their out-degree, isolated ones included."""
-    p = agg.degree_profile(load_account_graph(spark, data_dir), ["username"])
+    p = agg.degree_profile(load_account_graph(spark, data_dir, attrs=["username"]), ["username"])
     return p.where(F.col("in_degree") == F.col("out_degree")).select("id", "username", F.col("in_degree").alias("degree"))
 
 
 def join_labels_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex with its out-degree, 0 when it has no out-edges."""
-    g = load_account_graph(spark, data_dir)
+    g = load_account_graph(spark, data_dir, attrs=["username"])
     return g.vertices.select("id", "username").join(agg.out_degrees(g.edges), "id", "left").select(
         "id", "username", F.coalesce("out_degree", F.lit(0)).alias("out_degree")
     )
@@ -316,7 +316,7 @@ def out_degree_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send 1 from each edge to its source, sum per vertex, and attach current usernames."""
     g = load_account_graph(spark, data_dir)
     sent = agg.aggregate_messages(g, F.sum, to_src=F.lit(1), name="out_degree")
-    names = _current(spark, data_dir).select("account_id", "username")
+    names = _current(spark, data_dir, ["username"])
     return names.join(sent, names["account_id"] == sent["id"]).select(
         "account_id", "username", F.col("out_degree").cast("bigint")
     )
@@ -324,7 +324,7 @@ def out_degree_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def older_follower_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: count, sum and mean of the ages of strictly older followers."""
-    return agg.older_neighbor_stats(load_account_graph(spark, data_dir), "age")
+    return agg.older_neighbor_stats(load_account_graph(spark, data_dir, attrs=["age"]), "age")
 
 
 def degree_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,7 +342,7 @@ def most_followed_usernames(spark: SparkSession, data_dir: str, k: int = 10) ->
     """The ``k`` accounts with the most distinct followers over 'follows' edges, with usernames."""
     follows = relation_edges(read_table(spark, data_dir, "follows"), FOLLOWS)
     top = agg.top_k(agg.distinct_in_neighbors(follows), "followers", k)
-    names = _current(spark, data_dir).select(F.col("account_id").alias("id"), "username")
+    names = _current(spark, data_dir, ["username"]).select(F.col("account_id").alias("id"), "username")
     # ``top`` has k rows, so broadcasting it is bounded; the join loses the order, so sort the k rows again.
     return (
         F.broadcast(top).join(names, "id", "left").select("id", "username", "followers")
@@ -370,7 +370,7 @@ def follows_influence_top(spark: SparkSession, data_dir: str, k: int = 10, tol:
     """The ``k`` highest PageRanks over 'follows' edges only, with current usernames."""
     e = relation_edges(_edges(spark, data_dir), FOLLOWS).select("src", "dst")
     top = agg.top_k(delta_pagerank(endpoints(e), e, tol), "rank", k)
-    names = _current(spark, data_dir).select(F.col("account_id").alias("id"), "username")
+    names = _current(spark, data_dir, ["username"]).select(F.col("account_id").alias("id"), "username")
     return F.broadcast(top).join(names, "id", "left").select("id", "username", "rank").orderBy(F.col("rank").desc(), "id")
 
 
@@ -461,8 +461,8 @@ def shortest_distances_from_hub(spark: SparkSession, data_dir: str) -> DataFrame
 
 def weighted_route_dijkstra(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distances from the vertex with the most out-edges kept next to usernames; the largest double when unreachable."""
-    g = load_account_graph(spark, data_dir)
-    accounts = _current(spark, data_dir).select(F.col("account_id").alias("src"))
+    g = load_account_graph(spark, data_dir, attrs=["username"])
+    accounts = _current(spark, data_dir, []).select(F.col("account_id").alias("src"))
     source = most_out_edges(g.edges.join(accounts, "src", "left_semi"))
     d = shortest_distances(g.vertices.select("id"), g.edges, source, unreachable=LARGEST_DOUBLE)
     routed = g.outer_join_vertices(d)
@@ -478,7 +478,7 @@ def landmark_hops(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
 def pregel_max_upstream_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex's greatest age among itself and every vertex with a directed path to it."""
-    g = load_account_graph(spark, data_dir)
+    g = load_account_graph(spark, data_dir, attrs=["age"])
     result = pregel(
         g.vertices.select("id", F.col("age").alias("value")),
         g.edges.select("src", "dst"),
@@ -496,7 +496,7 @@ def iterate_vertices(spark: SparkSession, data_dir: str, rounds: int = 500) -> D
     checkpoint root keyed by the input folder, and a new run resumes from
     the latest save.
     """
-    g = load_account_graph(spark, data_dir)
+    g = load_account_graph(spark, data_dir, attrs=["age"])
     start = g.vertices.select("id", F.col("age").cast("bigint").alias("value"))
     state_dir = stable_dir(spark, "iterate_vertices", f"{data_dir}|{rounds}")
     return iterate_vertex_values(start, rounds, lambda v, i: floor_div(v * i, 17), state_dir, save_every=50)
@@ -505,7 +505,7 @@ def iterate_vertices(spark: SparkSession, data_dir: str, rounds: int = 500) -> D
 # ----------------------------------------------------------------- exports
 def graph_gexf_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account graph as GEXF lines (usernames and relations as labels), also written as text."""
-    g = load_account_graph(spark, data_dir)
+    g = load_account_graph(spark, data_dir, attrs=["username"])
     lines = sinks.gexf_lines(g, "username", "rel")
     sinks.write_gexf(lines, f"{work_dir(spark, 'graph_gexf_export')}/graph.gexf")
     return lines
@@ -513,7 +513,7 @@ def graph_gexf_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vertex_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex as the JSON array ``[id,username]``, also written one per line."""
-    g = load_account_graph(spark, data_dir)
+    g = load_account_graph(spark, data_dir, attrs=["username"])
     out = sinks.vertex_json(g.vertices, "username")
     path = f"{work_dir(spark, 'vertex_json_export')}/vertices.json"
     sinks.write_lines(out, path, "json")

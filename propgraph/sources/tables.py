@@ -40,9 +40,21 @@ def latest_rows(df: DataFrame, keys: list[str], version: str) -> DataFrame:
     )
 
 
-def current_accounts(accounts: DataFrame) -> DataFrame:
-    """The latest version of every account (all account columns)."""
-    return latest_rows(accounts, ["account_id"], "updated_at")
+def current_accounts(accounts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The latest version of every account.
+
+    With ``columns``, only ``account_id`` and those attribute columns are
+    returned.  They are selected before the merge: the merge packs every
+    column it is given into one struct, which column pruning cannot see
+    into, so a job that needs two columns would otherwise read them all
+    (long display names included).  Rows that tie on id and version are
+    identical, so the subset picks the same version.
+    """
+    if columns is None:
+        return latest_rows(accounts, ["account_id"], "updated_at")
+    wanted = [c for c in columns if c not in ("account_id", "updated_at")]
+    latest = latest_rows(accounts.select("account_id", "updated_at", *wanted), ["account_id"], "updated_at")
+    return latest.select("account_id", *[c for c in columns if c != "account_id"])
 
 
 def follow_edges(follows: DataFrame) -> DataFrame:
@@ -50,20 +62,26 @@ def follow_edges(follows: DataFrame) -> DataFrame:
     return follows.select(*EDGE_COLUMNS).dropDuplicates()
 
 
-def account_graph(accounts: DataFrame, follows: DataFrame, defaults: dict | None = None) -> Graph:
+def account_graph(
+    accounts: DataFrame, follows: DataFrame, defaults: dict | None = None, attrs: list[str] | None = None
+) -> Graph:
     """The account graph.
 
-    Vertices are the current accounts (``id`` plus the account attributes)
-    and every follow endpoint without an account row, whose attributes are
-    ``defaults`` (NULL when not given).  Edges are the follow rows with exact
-    repeats collapsed.
+    Vertices are the current accounts (``id`` plus the account attributes,
+    or only ``attrs`` when given) and every follow endpoint without an
+    account row, whose attributes are ``defaults`` (NULL when not given).
+    Edges are the follow rows with exact repeats collapsed.
     """
-    vertices = current_accounts(accounts).withColumnRenamed("account_id", "id")
+    vertices = current_accounts(accounts, attrs).withColumnRenamed("account_id", "id")
     return Graph.from_tables(vertices, follow_edges(follows), defaults)
 
 
-def load_account_graph(spark: SparkSession, data_dir: str, defaults: dict | None = None) -> Graph:
-    return account_graph(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "follows"), defaults)
+def load_account_graph(
+    spark: SparkSession, data_dir: str, defaults: dict | None = None, attrs: list[str] | None = None
+) -> Graph:
+    return account_graph(
+        read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "follows"), defaults, attrs
+    )
 
 
 def relation_edges(edges: DataFrame, relation: str) -> DataFrame:
