@@ -44,6 +44,18 @@ def _current(spark: SparkSession, data_dir: str, columns: list[str] | None = Non
     return latest_accounts(read_table(spark, data_dir, "accounts"), columns)
 
 
+def _attributed(spark: SparkSession, data_dir: str, attrs: list[str]) -> Graph:
+    """Current accounts (only ``attrs``) and the deduplicated edges, for jobs that only read endpoint attributes.
+
+    Triplet views join attributes with left joins, so an endpoint without an
+    account row gets NULLs whether or not the graph carries a NULL vertex
+    for it.  Leaving those vertices out skips deriving the endpoint set
+    (two aggregations over all edges) and gives the same rows.
+    """
+    vertices = _current(spark, data_dir, attrs).withColumnRenamed("account_id", "id")
+    return Graph(vertices, _edges(spark, data_dir))
+
+
 def most_out_edges(edges: DataFrame) -> int:
     """The vertex with the most out-edges, ties to the smaller id (one scalar to the driver)."""
     row = agg.top_k(agg.out_degrees(edges), "out_degree", 1).first()
@@ -120,7 +132,7 @@ def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge with both endpoints' current username and age."""
-    g = load_account_graph(spark, data_dir, attrs=["username", "age"])
+    g = _attributed(spark, data_dir, ["username", "age"])
     return g.triplets(["username", "age"], ["username", "age"]).select(
         "src", "src_username", "src_age", "dst", "dst_username", "dst_age", "rel", "weight"
     )
@@ -138,7 +150,7 @@ def filter_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges with weight above 5 and both endpoints' usernames."""
-    g = load_account_graph(spark, data_dir, attrs=["username"])
+    g = _attributed(spark, data_dir, ["username"])
     heavy = Graph(g.vertices, g.edges.where(F.col("weight") > 5))
     return heavy.triplets(["username"], ["username"]).select("src", "src_username", "dst", "dst_username", "weight")
 
@@ -158,7 +170,7 @@ def map_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag edges whose source's current username contains an 'a' (any case)."""
-    g = load_account_graph(spark, data_dir, attrs=["username"])
+    g = _attributed(spark, data_dir, ["username"])
     flagged = g.map_triplets(
         ["username"], [], flag=F.coalesce(F.lower("src_username").contains("a"), F.lit(False))
     )
@@ -167,7 +179,7 @@ def map_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """'<source> is the <relation> of <destination>' per edge; NULL if any part is NULL."""
-    g = load_account_graph(spark, data_dir, attrs=["username"])
+    g = _attributed(spark, data_dir, ["username"])
     t = g.triplets(["username"], ["username"])
     return t.select(
         "src", "dst", F.concat("src_username", F.lit(" is the "), "rel", F.lit(" of "), "dst_username").alias("description")
@@ -324,7 +336,7 @@ def out_degree_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def older_follower_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: count, sum and mean of the ages of strictly older followers."""
-    return agg.older_neighbor_stats(load_account_graph(spark, data_dir, attrs=["age"]), "age")
+    return agg.older_neighbor_stats(_attributed(spark, data_dir, ["age"]), "age")
 
 
 def degree_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
