@@ -37,12 +37,16 @@ class MessageEdges:
         self.num_partitions = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         # One pass gives both the per-source edge counts and, from them, the total.
         out_counts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
-        total = out_counts.agg(F.sum("_n")).first()[0] or 0
+        sizes = out_counts.agg(F.sum("_n").alias("total"), F.max("_n").alias("largest")).first()
+        total, largest = sizes["total"] or 0, sizes["largest"] or 0
         if hot_threshold is None:
             hot_threshold = max(MIN_HOT_DEGREE, total // (4 * self.num_partitions))
         hot = out_counts.where(F.col("_n") > hot_threshold).select(F.col("src").alias("_hot"))
-        hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
-        self.hot_count = hot.count()  # at most total / hot_threshold rows
+        if largest > hot_threshold:
+            hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
+            self.hot_count = hot.count()  # at most total / hot_threshold rows
+        else:
+            self.hot_count = 0  # no source is hot; skip the pass that would find none
         out_counts.unpersist()
         if self.hot_count:
             tagged = edges.join(F.broadcast(hot), edges["src"] == hot["_hot"], "left")
