@@ -19,7 +19,7 @@ from propgraph.operators.community import connected_components, label_propagatio
 from propgraph.operators.iterate import iterate_vertex_values, pregel
 from propgraph.operators.paths import LARGEST_DOUBLE, landmark_distances, shortest_distances
 from propgraph.operators.ranking import delta_pagerank, fixed_round_pagerank, personalized_pagerank
-from propgraph.session import stable_dir, work_dir
+from propgraph.session import input_fingerprint, stable_dir, work_dir
 from propgraph.sources import sinks
 from propgraph.sources.tables import (
     EDGE_COLUMNS,
@@ -505,12 +505,14 @@ def iterate_vertices(spark: SparkSession, data_dir: str, rounds: int = 500) -> D
     """``value = floor(value * i / 17)`` for rounds i = 1..``rounds``, from the current age; resumable.
 
     Progress is saved every 50 rounds in a folder under the shared
-    checkpoint root keyed by the input folder, and a new run resumes from
-    the latest save.
+    checkpoint root keyed by the input folder and its files' sizes and
+    modification times, and a new run over the same input resumes from the
+    latest save.
     """
     g = load_account_graph(spark, data_dir, attrs=["age"])
     start = g.vertices.select("id", F.col("age").cast("bigint").alias("value"))
-    state_dir = stable_dir(spark, "iterate_vertices", f"{data_dir}|{rounds}")
+    tables = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("accounts", "follows")]
+    state_dir = stable_dir(spark, "iterate_vertices", f"{data_dir}|{rounds}|{input_fingerprint(spark, tables)}")
     return iterate_vertex_values(start, rounds, lambda v, i: floor_div(v * i, 17), state_dir, save_every=50)
 
 

@@ -175,3 +175,15 @@ def test_lognormal_graph_shape_and_seed(spark):
     big_v, _ = lognormal_graph(spark, 100_000, seed=1)
     mean_log = big_v.where(F.col("out_degree") > 0).agg(F.avg(F.log("out_degree"))).first()[0]
     assert 3.5 < mean_log < 4.5
+
+
+def test_input_fingerprint_follows_the_files(spark, tmp_path):
+    from propgraph.session import input_fingerprint
+
+    folder = str(tmp_path / "table")
+    spark.range(10).write.parquet(folder)
+    first = input_fingerprint(spark, [folder])
+    assert input_fingerprint(spark, [folder]) == first
+    spark.range(5).write.mode("append").parquet(folder)
+    assert input_fingerprint(spark, [folder]) != first
+    assert input_fingerprint(spark, [str(tmp_path / "absent")]) != first
