@@ -4,10 +4,11 @@ PageRank, shortest paths, breadth-first search and label propagation all
 repeat one step: join the current values of some source vertices to their
 out-edges and aggregate what arrives at each destination.
 
-``MessageEdges`` lays the edges out once, hash-partitioned by ``src`` with
-the same partition count as the vertex state, so that join needs no shuffle
-of either side in any round; only the messages are shuffled, after a
-map-side partial aggregation, which is what absorbs hot destinations.
+``MessageEdges`` lays the edges out once, hash-partitioned by ``src`` and
+cached, so no round ever reshuffles the edges: the join brings the vertex
+values (one row per vertex, or a broadcast when they are few) to the
+edges, and the messages are shuffled after a map-side partial
+aggregation, which is what absorbs hot destinations.
 
 Hot *sources* would make one partition of that layout hold most of the
 edges.  Sources whose out-edge count exceeds a threshold are therefore split
