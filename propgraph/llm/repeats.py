@@ -27,7 +27,7 @@ LENGTH = 400
 GRAM = 24
 SYMBOLS = 4
 SHARD_BYTES = 1 << 17
-BATCH_BYTES = 3 << 19
+BATCH_BYTES = 1 << 20
 SECOND_BASE = np.uint64(0xA0761D6478BD642F)
 
 

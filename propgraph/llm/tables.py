@@ -49,6 +49,13 @@ def numbered(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
     )
 
 
+def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows of about ``size`` bytes."""
+    step = max(1, batch.num_rows * size // max(1, batch.nbytes))
+    for at in range(0, batch.num_rows, step):
+        yield batch.slice(at, step)
+
+
 def map_groups(
     df: DataFrame,
     key: str,
@@ -67,9 +74,7 @@ def map_groups(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         size = 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in _slices(whole, batch_bytes)):
             held.append(batch)
             size += batch.nbytes
             if size < batch_bytes:
