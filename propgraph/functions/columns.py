@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 RELATIONS = ("follows", "is-friends-with", "has-blocked", "mentions")
 
 # Pattern of an optionally signed decimal integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:
@@ -27,7 +27,7 @@ def strip_ws(c: str | Column) -> Column:
 
 def drop_trailing_cr(c: str | Column) -> Column:
     """Remove one trailing carriage return, as left by CRLF files."""
-    return F.regexp_replace(col(c), "\r$", "")
+    return F.regexp_replace(col(c), r"\r\z", "")  # unlike $, \z does not match before a last line break
 
 
 def normalize_rel(c: str | Column) -> Column:

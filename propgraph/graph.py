@@ -36,6 +36,18 @@ def _typed_default(value: Any, data_type) -> Column:
     return F.lit(value).cast(data_type)
 
 
+def attach(rows: DataFrame, keyed: DataFrame, row_key: str, key: str, how: str) -> DataFrame:
+    """Join rows to a table with one row per key so that a hot key's rows can be split.
+
+    A table made by an aggregation is already partitioned by its key, and
+    adaptive execution splits a skewed join only when both sides were
+    shuffled for it.  The hash as a second key brings that shuffle about; it
+    moves the smaller table once more.
+    """
+    same = (rows[row_key] == keyed[key]) & (F.hash(rows[row_key]) == F.hash(keyed[key]))
+    return rows.join(keyed, same, how)
+
+
 @dataclass(frozen=True)
 class Graph:
     vertices: DataFrame
@@ -87,10 +99,10 @@ class Graph:
         out = self.edges
         if src_cols:
             s = self.vertices.select(F.col(ID).alias("_sid"), *[F.col(c).alias(f"src_{c}") for c in src_cols])
-            out = out.join(s, out[SRC] == s["_sid"], "left").drop("_sid")
+            out = attach(out, s, SRC, "_sid", "left").drop("_sid")
         if dst_cols:
             d = self.vertices.select(F.col(ID).alias("_did"), *[F.col(c).alias(f"dst_{c}") for c in dst_cols])
-            out = out.join(d, out[DST] == d["_did"], "left").drop("_did")
+            out = attach(out, d, DST, "_did", "left").drop("_did")
         return out
 
     # ------------------------------------------------------------- transforms
@@ -139,10 +151,19 @@ class Graph:
     def subgraph_by_vertices(self, condition: Column) -> "Graph":
         """Keep vertices passing ``condition`` and edges with both ends kept."""
         kept = self.vertices.where(condition)
-        ids = kept.select(ID)
-        e = self.edges.join(ids.withColumnRenamed(ID, SRC), SRC, "left_semi")
-        e = e.join(ids.withColumnRenamed(ID, DST), DST, "left_semi")
-        return Graph(kept, e.select(*self.edges.columns))
+        ids = kept.select(F.col(ID).alias("_kept"))
+        e = attach(self.edges, ids, SRC, "_kept", "left_semi")
+        return Graph(kept, attach(e, ids, DST, "_kept", "left_semi"))
+
+    def subgraph_by_triplets(self, vertex_condition: Column, edge_condition: Column, cols: list[str]) -> "Graph":
+        """Keep vertices passing one condition, and edges between them passing the other.
+
+        ``edge_condition`` may read edge columns and ``src_<col>`` and
+        ``dst_<col>`` for the vertex columns in ``cols``.
+        """
+        kept = self.subgraph_by_vertices(vertex_condition)
+        edges = kept.triplets(cols, cols).where(edge_condition).select(*self.edges.columns)
+        return Graph(kept.vertices, edges)
 
     def mask(self, other: "Graph") -> "Graph":
         """Vertices and edges also present in ``other``, with this graph's attributes.

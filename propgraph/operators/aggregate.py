@@ -134,29 +134,42 @@ def degree_extremes(edges: DataFrame) -> DataFrame:
     return rows
 
 
+def neighbor_pairs(edges: DataFrame, direction: str) -> DataFrame:
+    """``(id, neighbor)`` for every edge; ``direction`` is ``out``, ``in`` or ``either`` (two rows an edge)."""
+    out = edges.select(F.col("src").alias("id"), F.col("dst").alias("neighbor"))
+    back = edges.select(F.col("dst").alias("id"), F.col("src").alias("neighbor"))
+    if direction == "either":
+        return out.unionByName(back)
+    if direction not in ("out", "in"):
+        raise ValueError(f"unknown direction {direction!r}")
+    return out if direction == "out" else back
+
+
 def neighbor_ids(graph: Graph, direction: str = "out") -> DataFrame:
     """Neighbour ids of every vertex in ascending order, repeats kept; empty if none.
 
-    ``direction`` is ``out`` (destinations of out-edges), ``in`` (sources of
-    in-edges) or ``either`` (both).
+    A vertex's list is one row; ``neighbor_rows`` suits graphs with hubs.
     """
-    e = graph.edges
-    if direction == "out":
-        pairs = e.select(F.col("src").alias("id"), F.col("dst").alias("n"))
-    elif direction == "in":
-        pairs = e.select(F.col("dst").alias("id"), F.col("src").alias("n"))
-    elif direction == "either":
-        pairs = e.select(F.col("src").alias("id"), F.col("dst").alias("n")).unionByName(
-            e.select(F.col("dst").alias("id"), F.col("src").alias("n"))
-        )
-    else:
-        raise ValueError(f"unknown direction {direction!r}")
-    lists = pairs.groupBy("id").agg(F.sort_array(F.collect_list("n")).alias("neighbors"))
+    lists = neighbor_pairs(graph.edges, direction).groupBy("id").agg(
+        F.sort_array(F.collect_list("neighbor")).alias("neighbors")
+    )
     return graph.vertices.select("id").join(lists, "id", "left").select(
         "id", F.coalesce("neighbors", F.array().cast("array<bigint>")).alias("neighbors")
     )
 
 
+def neighbor_rows(graph: Graph, direction: str = "out") -> DataFrame:
+    """One row ``(id, neighbor, edges)`` per vertex and distinct neighbour, so that no row grows with a hub.
+
+    A vertex without neighbours has one row with a NULL neighbour and 0 edges.
+    """
+    pairs = neighbor_pairs(graph.edges, direction).groupBy("id", "neighbor").agg(F.count(F.lit(1)).alias("edges"))
+    lonely = graph.vertices.select("id").join(pairs.select("id").distinct(), "id", "left_anti")
+    return pairs.unionByName(
+        lonely.select("id", F.lit(None).cast("bigint").alias("neighbor"), F.lit(0).cast("bigint").alias("edges"))
+    )
+
+
 def adjacency_lists(edges: DataFrame, name: str = "targets") -> DataFrame:
     """Destinations per source, ascending with repeats; only sources with out-edges."""
     return edges.groupBy(F.col("src").alias("id")).agg(F.sort_array(F.collect_list("dst")).alias(name))

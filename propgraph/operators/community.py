@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ def connected_components(
     vertex_ids: DataFrame,
     edges: DataFrame,
     group_cols: tuple[str, ...] = (),
-    max_rounds: int = 200,
+    max_rounds: int | None = None,
     checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY,
 ) -> DataFrame:
     """Weakly connected components; a component's label is its smallest id.
@@ -40,7 +42,7 @@ def connected_components(
         .distinct()
     )
     cur, previous = loop.advance(cur, summarize=lambda edges: _fingerprint(edges, g))
-    for _ in range(max_rounds):
+    for _ in count() if max_rounds is None else range(max_rounds):
         # large-star: every neighbour above u links to the smallest of u's closed neighbourhood
         both = cur.select(*g, F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
             cur.select(*g, F.col("lo").alias("u"), F.col("hi").alias("v"))
@@ -48,7 +50,8 @@ def connected_components(
         smallest = both.groupBy(*g, "u").agg(F.min("v").alias("m"))
         large = (
             both.where(F.col("v") > F.col("u"))
-            .join(smallest, [*g, "u"])
+            .withColumn("spread", F.hash("u"))  # a second key, so that a giant component's centre can be split
+            .join(smallest.withColumn("spread", F.hash("u")), [*g, "u", "spread"])
             .select(*g, F.col("v").alias("hi"), F.least("m", "u").alias("lo"))
             .distinct()
         )

@@ -133,9 +133,8 @@ def pregel(
     send_to_dst: Callable[[Column, Column], Column] | None = None,
     send_to_src: Callable[[Column, Column], Column] | None = None,
     initial_msg: Column | None = None,
-    max_rounds: int = 10_000,
+    max_rounds: int | None = None,
     checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY,
-    must_converge: bool = True,
 ) -> DataFrame:
     """Bulk-synchronous vertex programs over ``vertices(id, value)``.
 
@@ -149,7 +148,7 @@ def pregel(
     * ``merge`` aggregates a vertex's messages (e.g. ``F.max``).
 
     The loop ends when no message is sent.  Hitting ``max_rounds`` first
-    raises ``ConvergenceError`` unless ``must_converge`` is False.
+    raises ``ConvergenceError``; by default there is no such cap.
     Returns ``(id, value)`` for every vertex.
     """
     spark = vertices.sparkSession
@@ -173,12 +172,10 @@ def pregel(
     layout = MessageEdges(edges.select("src", "dst", *edge_cols))
 
     while True:
-        if loop.round > max_rounds:
+        if max_rounds is not None and loop.round > max_rounds:
             loop.release()
             layout.unpersist()
-            if must_converge:
-                raise ConvergenceError(f"pregel did not converge in {max_rounds} rounds")
-            break
+            raise ConvergenceError(f"pregel did not converge in {max_rounds} rounds")
         src_values = state.select("id", F.col("value").alias("src_value"), F.col("_active").alias("_sa"))
         active = state.where(F.col("_active")).select(F.col("id").alias("_aid"))
         from_src = layout.gather(src_values)

@@ -18,7 +18,7 @@ def shortest_distances(
     source_id: int,
     weight: str = "weight",
     unreachable: float | None = None,
-    max_rounds: int = 100_000,
+    max_rounds: int | None = None,
     checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY,
 ) -> DataFrame:
     """Weighted, directed distances from ``source_id`` to every vertex.
@@ -55,7 +55,7 @@ def shortest_distances(
     )
     state, changed = loop.advance(state, F.col("changed"))
     while changed:
-        if loop.round > max_rounds:
+        if max_rounds is not None and loop.round > max_rounds:
             loop.release()
             layout.unpersist()
             raise ConvergenceError(f"shortest_distances did not converge in {max_rounds} rounds")
@@ -84,7 +84,7 @@ def landmark_distances(
     vertex_ids: DataFrame,
     edges: DataFrame,
     landmarks: list[int],
-    max_rounds: int = 100_000,
+    max_rounds: int | None = None,
     checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY,
 ) -> DataFrame:
     """Hop counts from every vertex to each landmark, along edge direction.
@@ -106,7 +106,7 @@ def landmark_distances(
     hops = 0
     while fresh:
         hops += 1
-        if hops > max_rounds:
+        if max_rounds is not None and hops > max_rounds:
             loop.release()
             layout.unpersist()
             raise ConvergenceError(f"landmark_distances did not converge in {max_rounds} rounds")

@@ -31,7 +31,7 @@ def delta_pagerank(
     edges: DataFrame,
     tol: float,
     source_id: int | None = None,
-    max_rounds: int = 10_000,
+    max_rounds: int | None = None,
     checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY,
     hot_threshold: int | None = None,
 ) -> DataFrame:
@@ -68,7 +68,7 @@ def delta_pagerank(
     sends = (F.col("delta") > F.lit(tol)) & (F.col("outdeg") > 0)
     state, senders = loop.advance(state, sends)
     while senders > 0:
-        if loop.round > max_rounds:
+        if max_rounds is not None and loop.round > max_rounds:
             loop.release()
             layout.unpersist()
             raise ConvergenceError(f"PageRank did not converge in {max_rounds} rounds")

@@ -71,7 +71,7 @@ def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     The table keeps, per ``account_id``, the version with the latest
     ``updated_at``; an older version never replaces a newer one.
     """
-    table = work_dir(spark, "current_accounts")
+    table = stable_dir(spark, "current_accounts", data_dir)
     return upsert_latest(spark, table, read_table(spark, data_dir, "accounts"), ["account_id"], "updated_at")
 
 
@@ -334,6 +334,23 @@ def out_degree_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def neighbor_ids_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The in-neighbours of every vertex, one row each with the number of edges."""
+    return agg.neighbor_rows(load_account_graph(spark, data_dir, attrs=[]), "in")
+
+
+def neighbor_ids_either(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbours of every vertex in either direction, one row each with the number of edges."""
+    return agg.neighbor_rows(load_account_graph(spark, data_dir, attrs=[]), "either")
+
+
+def subgraph_by_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts aged 30 or more with their degrees over edges from an older to a younger account."""
+    g = load_account_graph(spark, data_dir, attrs=["username", "age"])
+    kept = g.subgraph_by_triplets(F.col("age") >= 30, F.col("src_age") > F.col("dst_age"), ["age"])
+    return agg.degree_profile(kept, ["username"]).select("id", "username", "in_degree", "out_degree")
+
+
 def older_follower_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: count, sum and mean of the ages of strictly older followers."""
     return agg.older_neighbor_stats(_attributed(spark, data_dir, ["age"]), "age")
@@ -369,6 +386,13 @@ def pagerank(spark: SparkSession, data_dir: str, tol: float = 0.001) -> DataFram
     return delta_pagerank(g.vertices.select("id"), g.edges, tol)
 
 
+def pagerank_normalized(spark: SparkSession, data_dir: str, tol: float = 0.001) -> DataFrame:
+    """PageRank scaled so that ranks average 1, comparable between graphs of different size."""
+    ranks = pagerank(spark, data_dir, tol).persist()
+    n, total = ranks.agg(F.count(F.lit(1)), F.sum("rank")).first()
+    return ranks.select("id", (F.col("rank") * (n / total if total else 1.0)).alias("rank"))
+
+
 def pagerank_triplets(spark: SparkSession, data_dir: str, tol: float = 0.001) -> DataFrame:
     """Every edge with both endpoints' PageRank and its share 1 / outdeg(src)."""
     e = _edges(spark, data_dir).select("src", "dst")
@@ -512,7 +536,8 @@ def iterate_vertices(spark: SparkSession, data_dir: str, rounds: int = 500) -> D
     g = load_account_graph(spark, data_dir, attrs=["age"])
     start = g.vertices.select("id", F.col("age").cast("bigint").alias("value"))
     tables = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("accounts", "follows")]
-    state_dir = stable_dir(spark, "iterate_vertices", f"{data_dir}|{rounds}|{input_fingerprint(spark, tables)}")
+    rule = "floor(value * i / 17)"
+    state_dir = stable_dir(spark, "iterate_vertices", f"{data_dir}|{rounds}|{rule}|{input_fingerprint(spark, tables)}")
     return iterate_vertex_values(start, rounds, lambda v, i: floor_div(v * i, 17), state_dir, save_every=50)
 
 

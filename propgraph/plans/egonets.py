@@ -40,6 +40,13 @@ def ego_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     return circles(read_egonets(spark, data_dir))
 
 
+def circle_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many circles of each size every ego has."""
+    return ego_circles(spark, data_dir).groupBy("ego_id", F.size("members").cast("bigint").alias("size")).agg(
+        F.count(F.lit(1)).alias("circles")
+    )
+
+
 def social_circles_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ``UserId,Prediction`` line per ego, also written as a CSV file with a header."""
     predictions = sinks.circle_predictions(ego_circles(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph.operators.recommend import SvdConf, svd_plus_plus
-from propgraph.session import work_dir
+from propgraph.session import stable_dir
 from propgraph.sources.tables import current_ratings, read_table, upsert_latest
 
 
@@ -18,7 +18,7 @@ def current_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs whose latest rating is NULL are left out of the result.
     """
     ratings = read_table(spark, data_dir, "ratings").select("user_id", "item_id", "rating", "rated_at")
-    table = upsert_latest(spark, work_dir(spark, "current_ratings"), ratings, ["user_id", "item_id"], "rated_at")
+    table = upsert_latest(spark, stable_dir(spark, "current_ratings", data_dir), ratings, ["user_id", "item_id"], "rated_at")
     return table.where(F.col("rating").isNotNull())
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph.functions.columns import RELATIONS, normalize_rel
-from propgraph.graph import Graph
-from propgraph.session import list_dir
+from propgraph.graph import Graph, attach
+from propgraph.session import list_dir, path_exists
 
 ACCOUNT_ATTRS = ["username", "full_name", "role", "age", "joined_at", "updated_at"]
 EDGE_COLUMNS = ["src", "dst", "rel", "weight", "created_at", "ingested_at"]
@@ -101,9 +101,9 @@ def clean_follows(accounts: DataFrame, follows: DataFrame) -> tuple[DataFrame, D
     ids = accounts.select(F.col("account_id").alias("_aid")).distinct()
     rows = follow_edges(follows)
     rel = normalize_rel("rel")
+    known = attach(rows, ids.withColumnRenamed("_aid", "_s"), "src", "_s", "left")
     checked = (
-        rows.join(ids.withColumnRenamed("_aid", "_s"), rows["src"] == F.col("_s"), "left")
-        .join(ids.withColumnRenamed("_aid", "_d"), rows["dst"] == F.col("_d"), "left")
+        attach(known, ids.withColumnRenamed("_aid", "_d"), "dst", "_d", "left")
         .withColumn(
             "reason",
             F.when(rel.isNull(), F.lit("relation is missing"))
@@ -128,16 +128,18 @@ def upsert_latest(
     Each call writes a new snapshot ``<table_dir>/v=<n>`` holding, per key,
     the row with the greatest ``version`` among the previous snapshot and the
     updates, so an older row never replaces a newer one and re-applying rows
-    changes nothing.  Snapshots are immutable; readers take the newest.
+    changes nothing.  Snapshots are immutable; readers take the newest finished
+    one, so a write that broke off is passed over.
     Returns the new snapshot as read back from storage.
     """
-    versions = sorted(int(n.split("=", 1)[1]) for n in list_dir(spark, table_dir) if n.startswith("v="))
+    found = sorted(int(n.split("=", 1)[1]) for n in list_dir(spark, table_dir) if n.startswith("v="))
+    versions = [v for v in found if path_exists(spark, f"{table_dir}/v={v}/_SUCCESS")]
     merged = updates.select(*updates.columns)
     if versions:
         previous = spark.read.parquet(f"{table_dir}/v={versions[-1]}")
         merged = previous.select(*updates.columns).unionByName(merged)
     latest = latest_rows(merged, keys, version)
-    target = f"{table_dir}/v={(versions[-1] + 1) if versions else 1}"
+    target = f"{table_dir}/v={(found[-1] + 1) if found else 1}"
     latest.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 

@@ -28,7 +28,7 @@ def _fail(message: str, line: Column) -> Column:
 
 
 # ------------------------------------------------------------------ edge list
-EDGE_LINE = r"^([+-]?[0-9]+)\s+([+-]?[0-9]+)$"
+EDGE_LINE = r"^([+-]?[0-9]+)\s+([+-]?[0-9]+)\z"
 
 
 def parse_edge_list(lines: DataFrame) -> DataFrame:
@@ -43,11 +43,9 @@ def parse_edge_list(lines: DataFrame) -> DataFrame:
     src = to_bigint(F.regexp_extract("t", EDGE_LINE, 1))
     dst = to_bigint(F.regexp_extract("t", EDGE_LINE, 2))
     ok = F.col("t").rlike(EDGE_LINE) & src.isNotNull() & dst.isNotNull()
-    return data.select(
-        F.when(ok, src).otherwise(_fail("malformed edge list line: ", F.col("t")).cast("bigint")).alias("src"),
-        F.when(ok, dst).otherwise(F.lit(None).cast("bigint")).alias("dst"),
-        F.lit(1).alias("attr"),
-    )
+    # The check is a filter, so it also runs when a later step reads neither column.
+    checked = data.where(F.when(ok, True).otherwise(_fail("malformed edge list line: ", F.col("t")).cast("boolean")))
+    return checked.select(src.alias("src"), dst.alias("dst"), F.lit(1).alias("attr"))
 
 
 def read_edge_list(spark: SparkSession, path: str) -> Graph:
@@ -94,8 +92,8 @@ def member_names(lines: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------ page title/link
-TITLE_ID = r"^[0-9]+$"
-LINK_LINE = r"^([0-9]+)\t([0-9]+)$"
+TITLE_ID = r"^[0-9]+\z"
+LINK_LINE = r"^([0-9]+)\t([0-9]+)\z"
 
 
 def parse_titles(lines: DataFrame) -> DataFrame:

@@ -2,16 +2,18 @@
 
 The follow table is read as a file stream.  Each job:
 
-* drops exact repeated rows with a streaming ``dropDuplicates`` keyed by all
-  columns; ``ingested_at`` is one of them and carries a watermark, so the
-  deduplication state is evicted once arrivals move past the horizon;
+* drops exact repeated rows with a streaming ``dropDuplicates`` on a 128-bit
+  fingerprint of the row.  There is no watermark: files may come in any order,
+  and a watermark would drop old rows of a later batch.  The price is 16 bytes of
+  state for each distinct row;
 * aggregates each micro-batch and appends the partial aggregates to a batch
   log with ``foreachBatch``.  Every batch is written to its own
   ``batch=<id>/attempt=<uuid>`` folder and readers take exactly one
   completed attempt per batch, so a batch replayed after a failure is never
   counted twice and nothing is ever deleted;
-* exposes its result as the merge of the log (sums, minima, maxima), which
-  is associative, so the table is current after every batch.
+* merges the new batches (sums, minima, maxima) into a keyed table, written as a
+  snapshot that names the last batch in it.  The next run reads that snapshot and
+  the batches after it, not the whole log.
 
 The stream's progress lives in a checkpoint folder under the shared
 checkpoint root, keyed by the source path: running the job again resumes
@@ -30,7 +32,6 @@ from propgraph.session import list_dir, path_exists, stable_dir
 
 FOLLOW_SCHEMA = "src BIGINT, dst BIGINT, rel STRING, weight INT, created_at TIMESTAMP, ingested_at TIMESTAMP"
 FOLLOW_COLUMNS = ["src", "dst", "rel", "weight", "created_at", "ingested_at"]
-DEDUP_HORIZON = "2 days"
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -47,9 +48,10 @@ def follow_stream(
     return reader.parquet(folder)
 
 
-def deduplicated(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Exact repeated rows dropped; state kept for ``horizon`` of arrival time."""
-    return stream.withWatermark("ingested_at", horizon).dropDuplicates(FOLLOW_COLUMNS)
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Exact repeated rows dropped, whenever they arrive."""
+    prints = {"_a": F.xxhash64(*FOLLOW_COLUMNS), "_b": F.xxhash64(F.lit(1), *reversed(FOLLOW_COLUMNS))}
+    return stream.withColumns(prints).dropDuplicates(["_a", "_b"]).drop("_a", "_b")
 
 
 def on_time(stream: DataFrame, lateness: str) -> DataFrame:
@@ -72,30 +74,30 @@ class BatchLog:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.parquet(f"{self.folder}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
-    def paths(self) -> list[str]:
-        chosen = []
-        for name in sorted(list_dir(self.spark, self.folder)):
+    def paths(self) -> dict[int, str]:
+        """One finished attempt of each batch, by the batch's number."""
+        chosen = {}
+        for name in list_dir(self.spark, self.folder):
             if not name.startswith("batch="):
                 continue
-            attempts = sorted(list_dir(self.spark, f"{self.folder}/{name}"))
-            for attempt in attempts:
+            for attempt in sorted(list_dir(self.spark, f"{self.folder}/{name}")):
                 path = f"{self.folder}/{name}/{attempt}"
                 if path_exists(self.spark, f"{path}/_SUCCESS"):
-                    chosen.append(path)
+                    chosen[int(name.removeprefix("batch="))] = path
                     break
         return chosen
 
-    def read(self, schema: str) -> DataFrame:
-        paths = self.paths()
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
 
+def _run(
+    spark: SparkSession, name: str, source: str, stream: DataFrame, per_batch, schema: str, keys: list[str], merge: list
+) -> DataFrame:
+    """Run ``stream`` until the input is drained and return the job's keyed table.
 
-def _run(spark: SparkSession, name: str, source: str, stream: DataFrame, per_batch, log_schema: str) -> BatchLog:
-    """Run ``stream`` through ``per_batch`` into the job's log until the input is drained."""
+    ``per_batch`` gives each micro-batch's partial rows, and ``merge`` the
+    aggregates that make one row for each of ``keys`` from partial or merged ones.
+    """
     root = stable_dir(spark, name, source)
-    log = BatchLog(spark, f"{root}/log")
+    log, table = BatchLog(spark, f"{root}/log"), BatchLog(spark, f"{root}/table")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         log.write(per_batch(batch), batch_id)
@@ -107,22 +109,32 @@ def _run(spark: SparkSession, name: str, source: str, stream: DataFrame, per_bat
         .start()
     )
     query.awaitTermination()
-    return log
+    snapshots = table.paths()
+    merged = max(snapshots, default=-1)
+    new = {batch: path for batch, path in log.paths().items() if batch > merged}
+    if new:
+        parts = [*new.values(), *([snapshots[merged]] if snapshots else [])]
+        table.write(spark.read.schema(schema).parquet(*parts).groupBy(*keys).agg(*merge), max(new))
+        snapshots = table.paths()
+    if not snapshots:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(snapshots[max(snapshots)])
 
 
 # ------------------------------------------------------------------ jobs
 def running_in_degree(spark: SparkSession, source: str, file_glob: str = "*", lateness: str = "2 days") -> DataFrame:
     """In-degree per account over rows that arrived within ``lateness`` of their event time."""
     stream = deduplicated(on_time(follow_stream(spark, source, file_glob), lateness))
-    log = _run(
+    return _run(
         spark,
         "streaming_in_degree",
         f"{source}/{file_glob}",
         stream,
-        lambda b: b.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n")),
-        "id BIGINT, n BIGINT",
+        lambda b: b.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree")),
+        "id BIGINT, in_degree BIGINT",
+        ["id"],
+        [F.sum("in_degree").alias("in_degree")],
     )
-    return log.read("id BIGINT, n BIGINT").groupBy("id").agg(F.sum("n").cast("bigint").alias("in_degree"))
 
 
 def daily_new_follows(spark: SparkSession, source: str, file_glob: str = "*", lateness: str = "2 days") -> DataFrame:
@@ -132,7 +144,7 @@ def daily_new_follows(spark: SparkSession, source: str, file_glob: str = "*", la
     lateness limit: later rows for it fail the lateness rule.
     """
     stream = deduplicated(on_time(follow_stream(spark, source, file_glob), lateness))
-    log = _run(
+    return _run(
         spark,
         "streaming_daily_new_follows",
         f"{source}/{file_glob}",
@@ -141,8 +153,9 @@ def daily_new_follows(spark: SparkSession, source: str, file_glob: str = "*", la
             F.count(F.lit(1)).alias("n")
         ),
         "day DATE, rel STRING, n BIGINT",
+        ["day", "rel"],
+        [F.sum("n").alias("n")],
     )
-    return log.read("day DATE, rel STRING, n BIGINT").groupBy("day", "rel").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 EDGE_LOG_SCHEMA = (
@@ -168,35 +181,41 @@ def edge_upsert(spark: SparkSession, source: str, file_glob: str = "*") -> DataF
             F.max(F.struct("created_at", "ingested_at", "weight")).alias("last"),
         )
 
-    log = _run(spark, "streaming_edge_upsert", f"{source}/{file_glob}", stream, per_batch, EDGE_LOG_SCHEMA)
-    merged = log.read(EDGE_LOG_SCHEMA).groupBy("src", "dst", "rel").agg(
+    merge = [
         F.min("first_created_at").alias("first_created_at"),
         F.max("last_created_at").alias("last_created_at"),
-        F.sum("events").cast("bigint").alias("events"),
+        F.sum("events").alias("events"),
         F.max("last").alias("last"),
-    )
+    ]
+    keys = ["src", "dst", "rel"]
+    merged = _run(spark, "streaming_edge_upsert", f"{source}/{file_glob}", stream, per_batch, EDGE_LOG_SCHEMA, keys, merge)
     return merged.select(
         "src", "dst", "rel", "first_created_at", "last_created_at", "events", F.col("last.weight").alias("last_weight")
     )
 
 
 # ------------------------------------------------------- over stored tables
-FOLLOWS_FILE = "follows.parquet"
+def stored_follows(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The folder and file pattern of the follow table, which is one file or a folder of part files."""
+    folder, name = data_dir.rstrip("/"), "follows.parquet"
+    if list_dir(spark, f"{folder}/{name}") == [name]:
+        return folder, name
+    return f"{folder}/{name}", "*.parquet"
 
 
 def streaming_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-degree from the stored follow table read as a stream (lateness limit 2 days)."""
-    return running_in_degree(spark, data_dir.rstrip("/"), FOLLOWS_FILE)
+    return running_in_degree(spark, *stored_follows(spark, data_dir))
 
 
 def streaming_daily_new_follows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily new edges per relation from the stored follow table read as a stream."""
-    return daily_new_follows(spark, data_dir.rstrip("/"), FOLLOWS_FILE)
+    return daily_new_follows(spark, *stored_follows(spark, data_dir))
 
 
 def streaming_edge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed edge table upserted from the stored follow table read as a stream."""
-    return edge_upsert(spark, data_dir.rstrip("/"), FOLLOWS_FILE)
+    return edge_upsert(spark, *stored_follows(spark, data_dir))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their own names): the
