@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propgraph.graph import endpoints
 from propgraph.operators.community import connected_components, triangle_count
