@@ -5,7 +5,9 @@ all of them without sorting every suffix of the corpus:
 
 1. Each text is cut into pieces so that equal passages always lie in pieces
    with the same key, a hash of bytes that all passages of a piece contain.
-   Pieces whose key occurs once can't hold a repeat.
+   Pieces whose key occurs once can't hold a repeat.  Where very many pieces have
+   one key, as around a notice that much of the corpus shares, they are cut into
+   smaller ones, whose keys cover more of each passage.
 2. Pieces with a common key meet in one task.  There, shards of them get
    Burrows-Wheeler transforms of their own, which are merged by refining their
    interleaving symbol by symbol.  Neighbours that agree in all symbols of
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph.llm.tables import map_groups, stored
@@ -28,16 +30,18 @@ GRAM = 24
 SYMBOLS = 4
 SHARD_BYTES = 1 << 17
 BATCH_BYTES = 1 << 20
+GROUP_PIECES = 4096
 SECOND_BASE = np.uint64(0xA0761D6478BD642F)
 
 
-def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram: int = GRAM):
+def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram: int = GRAM, band: int | None = None):
     """Group the starts of all ``length``-byte passages by the least gram hash inside them.
 
     Returns for each piece: the text, its first start there, the number of
     starts, the key and a hash of all its bytes.  Equal passages choose the same gram at the
-    same distance; starts nearer to it than half a passage and others are
-    told apart, so the bytes behind the key are more than half a passage.
+    same distance.  Starts are told apart by their distance to it in steps of ``band``
+    (by default half of all distances), and the key covers the bytes that all
+    passages of such a step contain: all but ``band - 1`` of a passage.
     """
     window = length - gram + 1
     starts = np.diff(offsets) - length + 1
@@ -57,22 +61,22 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram
     n = len(data) - length + 1
     anchor = (np.minimum(tail[:n], head[window - 1 : window - 1 + n]) & low).astype(np.int64)
 
-    far = anchor - np.arange(n) >= window // 2
+    band = band or (window + 1) // 2
+    step = (anchor - np.arange(n)) // band
     valid = np.zeros(len(data) + 1, np.int8)
     has = starts > 0
     valid[offsets[:-1][has]] += 1
     valid[offsets[:-1][has] + starts[has]] -= 1
     valid = np.cumsum(valid[:n]).astype(bool)
     new = valid.copy()
-    new[1:] &= (anchor[1:] != anchor[:-1]) | (far[1:] != far[:-1]) | ~valid[:-1]
+    new[1:] &= (anchor[1:] != anchor[:-1]) | (step[1:] != step[:-1]) | ~valid[:-1]
     # Two texts may follow each other without an invalid start between them only if passages were a byte long.
     first = np.flatnonzero(new)
     edges = np.flatnonzero(np.concatenate([new | ~valid, [True]]))
     count = edges[np.searchsorted(edges, first, side="right")] - first
-    anchor, far = anchor[first], far[first]
-    low_end = np.where(far, anchor - window // 2, anchor)
-    high_end = np.where(far, anchor + gram, anchor - window // 2 + 1 + length)
-    key = span_hash(sums, low_end, high_end) ^ (far * MIX)
+    anchor, step = anchor[first], step[first]
+    nearest, farthest = anchor - step * band, anchor - np.minimum((step + 1) * band, window) + 1
+    key = span_hash(sums, nearest, farthest + length) ^ (step.astype(np.uint64) * MIX)
     whole = span_hash(rolling(data, SECOND_BASE), first, first + count - 1 + length, SECOND_BASE)
     text = np.searchsorted(offsets, first, side="right") - 1
     return text, first - offsets[text], count, key, whole
@@ -186,42 +190,80 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``(doc_id, start, end)``: byte spans covered by repeated passages; spans of a text may overlap.
+def _text_keys(docs: DataFrame) -> tuple[Column, Column]:
+    """Two columns that are equal only for equal texts, even if a ``doc_id`` is null or has several texts."""
+    text = F.col("text").cast("string")
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)), F.hash(text)
 
-    ``docs`` needs ``doc_id`` (an integer, one row each) and ``text``.
-    """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
-    def cut(batches):
+def _cut(rows: DataFrame, length: int, band: int) -> DataFrame:
+    """The pieces of ``rows`` ``(doc_id, print, start, text)``, where ``text`` begins at byte ``start``."""
+
+    def run(batches):
         for batch in batches:
+            begins = batch["start"].to_numpy()
             for row, data, offsets in chunks(batch["text"]):
-                text, start, count, key, whole = cut_pieces(data, offsets, length)
+                text, start, count, key, whole = cut_pieces(data, offsets, length, band=band)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].take(pa.array(row + text)),
-                        pa.array(start.astype(np.int32)),
+                        batch["print"].take(pa.array(row + text)),
+                        pa.array((begins[row + text] + start).astype(np.int32)),
                         pa.array(count.astype(np.int32)),
                         pa.array(key.view(np.int64)),
                         pa.array(whole.view(np.int64)),
                     ],
-                    ["doc_id", "start", "starts", "key", "whole"],
+                    ["doc_id", "print", "start", "starts", "key", "whole"],
                 )
 
-    schema = "doc_id long, start int, starts int, key long, whole long"
-    pieces = stored(rows.mapInArrow(cut, schema), "repeats-pieces")
-    shared = stored(pieces.groupBy("key").count().where("count > 1").select("key"), "repeats-keys")
-    pieces = stored(pieces.join(shared, "key"), "repeats-shared")
+    return rows.mapInArrow(run, "doc_id long, print int, start int, starts int, key long, whole long")
+
+
+def _read(texts: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
+    """``pieces`` with their bytes as ``text``."""
+    columns = [c for c in pieces.columns if c not in ("doc_id", "print")]
+    wanted = pieces.groupBy("doc_id", "print").agg(F.collect_list(F.struct(*columns)).alias("pieces"))
+    found = texts.join(wanted, ["doc_id", "print"]).select("doc_id", "print", F.col("text").cast("binary").alias("bytes"), F.inline("pieces"))
+    return found.select(*pieces.columns, F.substring("bytes", F.col("start") + 1, F.col("starts") + (length - 1)).alias("text"))
+
+
+def shared_pieces(texts: DataFrame, length: int, group_pieces: int) -> DataFrame:
+    """Pieces of ``texts`` ``(doc_id, print, text)`` whose key recurs.
+
+    A key has at most ``group_pieces`` pieces, or all its pieces are equal.
+    """
+    band = (length - GRAM + 2) // 2
+    pieces = _cut(texts.select("doc_id", "print", F.lit(0).alias("start"), "text"), length, band)
+    found = None
+    while True:
+        pieces = stored(pieces, "repeats-pieces")
+        # Pieces cut by steps of one hold a single passage, so those with a common key are equal.
+        crowded = (F.count(F.lit(1)) > group_pieces) & (F.min("whole") != F.max("whole")) & F.lit(band > 1)
+        keys = pieces.groupBy("key").agg(F.count(F.lit(1)).alias("n"), crowded.alias("crowded")).where("n > 1")
+        pieces = stored(pieces.join(stored(keys.drop("n"), "repeats-keys"), "key"), "repeats-shared")
+        settled = pieces.where("not crowded").drop("crowded")
+        found = settled if found is None else found.unionByName(settled)
+        crowd = pieces.where("crowded").select("doc_id", "print", "start", "starts")
+        if crowd.isEmpty():
+            return found
+        band = max(1, band // 8)
+        pieces = _cut(_read(texts, crowd, length).drop("starts"), length, band)
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """``(doc_id, print, start, end)``: byte spans covered by repeated passages; spans of a text may overlap.
+
+    ``docs`` needs ``doc_id`` and ``text``; the first two columns identify a text.
+    """
+    doc_id, text_print = _text_keys(docs)
+    texts = docs.select(doc_id.alias("doc_id"), text_print.alias("print"), F.col("text").cast("string").alias("text"))
+    pieces = shared_pieces(texts, length, group_pieces)
 
     # Equal pieces are read from one of their places only.
     distinct = pieces.groupBy("key", "whole").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "starts")).alias("at")
-    )
-    wanted = distinct.groupBy("at.doc_id").agg(F.collect_list(F.struct("key", "whole", "copies", "at.start", "at.starts")).alias("p"))
-    read = rows.join(wanted, "doc_id").select(F.col("text").cast("binary").alias("bytes"), F.inline("p"))
-    read = read.select(
-        "key", "whole", "copies", F.substring("bytes", F.col("start") + 1, F.col("starts") + (length - 1)).alias("bytes")
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "print", "start", "starts")).alias("at")
     )
+    read = _read(texts, distinct.select("at.*", "key", "whole", "copies"), length).select("key", "whole", "copies", F.col("text").alias("bytes"))
 
     def find(table: pa.Table) -> pa.Table:
         texts = table["bytes"].to_pylist()
@@ -241,7 +283,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     runs = map_groups(read, "key", find, "key long, whole long, first int, last int", BATCH_BYTES)
     runs = stored(runs, "repeats-runs")
     return pieces.join(runs, ["key", "whole"]).select(
-        "doc_id", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + (length - 1)).alias("end")
+        "doc_id", "print", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + (length - 1)).alias("end")
     )
 
 
@@ -268,21 +310,26 @@ def _without(texts: pa.Array, spans: pa.Array, as_text: bool) -> pa.Array:
     )
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = LENGTH, as_text: bool = False, group_pieces: int = GROUP_PIECES
+) -> DataFrame:
     """All columns of ``docs``, with ``repeats``: ``kept`` bytes, and numbers of ``removed`` bytes and ``spans``.
 
     Every occurrence of a passage of ``length`` bytes that starts at two places
     is removed, the first one too; passages may overlap and are judged on the
     texts as given.  Texts are UTF-8 bytes, null texts are empty, and no
-    passage crosses from one text to another.  Rows without ``doc_id`` keep their
-    text.  With ``as_text``, ``kept`` is a string, and a character that lost some
+    passage crosses from one text to another.  ``doc_id`` may be null or recur.  An
+    own column ``repeats`` of ``docs`` is left out.  With ``as_text``, ``kept`` is a string, and a character that lost some
     of its bytes goes as a whole.
     """
-    spans = repeated_spans(docs, length).groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    joined = docs.join(spans, F.col("doc_id").cast("long") == F.col("_of"), "left")
+    spans = repeated_spans(docs, length, group_pieces).groupBy("doc_id", "print")
+    spans = spans.agg(F.collect_set(F.struct("start", "end")).alias("spans"))  # repeated rows bring equal spans
+    whole = F.struct(*(docs[c] for c in docs.columns if c != "repeats")).alias("doc")
+    doc_id, text_print = _text_keys(docs)
+    joined = docs.select(whole, doc_id.alias("doc_id"), text_print.alias("print")).join(spans, ["doc_id", "print"], "left")
     kind = "string" if as_text else "binary"
     without = F.arrow_udf(lambda text, own: _without(text, own, as_text), f"struct<kept {kind}, removed long, spans long>")
-    return joined.select(*docs.columns, without(docs["text"].cast("string").cast("binary"), F.col("_spans")).alias("repeats"))
+    return joined.select("doc.*", without(F.col("doc.text").cast("string").cast("binary"), F.col("spans")).alias("repeats"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,11 +73,12 @@ def test_window_plan_is_full_when_lengths_allow_it():
     assert plan_windows(np.zeros(101, int)).sequences == 0
 
 
-def test_repeated_passages_are_removed_exactly(docs, texts):
+@pytest.mark.parametrize("group_pieces", [4096, 3])  # the small one has crowded groups cut up again
+def test_repeated_passages_are_removed_exactly(docs, texts, group_pieces):
     length = 400
     seen = Counter(b[k : k + length] for b in (t.encode() for t in texts.values()) for k in range(len(b) - length + 1))
     removed = 0
-    for r in remove_repeats(docs).collect():
+    for r in remove_repeats(docs, group_pieces=group_pieces).collect():
         data = texts[r.doc_id].encode()
         gone = np.zeros(len(data), bool)
         for k in range(len(data) - length + 1):
