@@ -230,23 +230,26 @@ def _read(texts: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
 def shared_pieces(texts: DataFrame, length: int, group_pieces: int) -> DataFrame:
     """Pieces of ``texts`` ``(doc_id, print, text)`` whose key recurs.
 
-    A key has at most ``group_pieces`` pieces, or all its pieces are equal.
+    A key has at most ``group_pieces`` different pieces; copies of a piece don't count.
     """
     band = (length - GRAM + 2) // 2
     pieces = _cut(texts.select("doc_id", "print", F.lit(0).alias("start"), "text"), length, band)
     found = None
     while True:
         pieces = stored(pieces, "repeats-pieces")
-        # Pieces cut by steps of one hold a single passage, so those with a common key are equal.
-        crowded = (F.count(F.lit(1)) > group_pieces) & (F.min("whole") != F.max("whole")) & F.lit(band > 1)
-        keys = pieces.groupBy("key").agg(F.count(F.lit(1)).alias("n"), crowded.alias("crowded")).where("n > 1")
+        several = (F.count(F.lit(1)) > group_pieces) & (F.min("whole") != F.max("whole"))
+        keys = pieces.groupBy("key").agg(F.count(F.lit(1)).alias("n"), several.alias("several")).where("n > 1")
         pieces = stored(pieces.join(stored(keys.drop("n"), "repeats-keys"), "key"), "repeats-shared")
-        settled = pieces.where("not crowded").drop("crowded")
+        kinds = pieces.where("several").select("key", "whole").distinct().groupBy("key").count()
+        crowded = stored(kinds.where(F.col("count") > group_pieces).select("key"), "repeats-crowded")
+        pieces = pieces.drop("several")
+        # Pieces cut by steps of one hold a single passage, so those with a common key are equal.
+        if band == 1 or crowded.isEmpty():
+            return pieces if found is None else found.unionByName(pieces)
+        settled = pieces.join(crowded, "key", "left_anti")
         found = settled if found is None else found.unionByName(settled)
-        crowd = pieces.where("crowded").select("doc_id", "print", "start", "starts")
-        if crowd.isEmpty():
-            return found
         band = max(1, band // 8)
+        crowd = pieces.join(crowded, "key", "left_semi").select("doc_id", "print", "start", "starts")
         pieces = _cut(_read(texts, crowd, length).drop("starts"), length, band)
 
 
