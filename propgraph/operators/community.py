@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propgraph.graph import attach
 from propgraph.operators.iterate import iterative, DEFAULT_CHECKPOINT_EVERY, ConvergenceError, Rounds
 from propgraph.operators.messaging import MessageEdges
 
@@ -152,12 +153,11 @@ def triangle_count(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
         .groupBy("v")
         .agg(F.count(F.lit(1)).alias("d"))
     )
-    da = degree.select(F.col("v").alias("a"), F.col("d").alias("da"))
-    db = degree.select(F.col("v").alias("b"), F.col("d").alias("db"))
+    da = degree.select(F.col("v").alias("va"), F.col("d").alias("da"))
+    db = degree.select(F.col("v").alias("vb"), F.col("d").alias("db"))
     a_first = F.struct("da", "a") < F.struct("db", "b")
     oriented = (
-        simple.join(da, "a")
-        .join(db, "b")
+        attach(attach(simple, da, "a", "va", "inner"), db, "b", "vb", "inner")
         .select(
             F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("x"),
             F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("y"),

@@ -26,6 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propgraph.graph import attach
 from propgraph.operators.messaging import MessageEdges
 from propgraph.session import checkpoint_root
 
@@ -185,7 +186,7 @@ def pregel(
             .drop("_aid")
         )
         d = state.select(F.col("id").alias("_did"), F.col("value").alias("dst_value"))
-        t = candidates.join(d, candidates["dst"] == d["_did"]).drop("_did")
+        t = attach(candidates, d, "dst", "_did", "inner").drop("_did")
         parts = []
         if send_to_dst is not None:
             parts.append(t.select(F.col("dst").alias("id"), send_to_dst(F.col("src_value"), F.col("dst_value")).alias("msg")))

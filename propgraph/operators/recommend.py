@@ -32,6 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propgraph.graph import attach
 from propgraph.operators.iterate import iterative, Rounds
 
 
@@ -108,7 +109,7 @@ def svd_plus_plus(ratings: DataFrame, conf: SvdConf = SvdConf()) -> tuple[DataFr
         )
 
     def predicted(users_z: DataFrame, items: DataFrame) -> DataFrame:
-        joined = train.join(users_z, "user_id").join(items, "item_id")
+        joined = attach(train.join(users_z, "user_id"), items.withColumnRenamed("item_id", "_item"), "item_id", "_item", "inner")
         dot = sum((F.col(f"q{k}") * F.col(f"z{k}") for k in ks), F.lit(0.0))
         raw = m + F.col("b_u") + F.col("b_i") + dot
         clamped = F.least(F.greatest(raw, F.lit(conf.min_rating)), F.lit(conf.max_rating))
