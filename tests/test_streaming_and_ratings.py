@@ -94,6 +94,8 @@ def test_svd_plus_plus_beats_the_mean_and_repeats(spark):
     assert len(rows) == len(RATINGS)
     assert all(0.0 <= r.prediction <= 5.0 for r in rows)
     assert rmse([(r.rating, r.prediction) for r in rows]) < rmse([(r.rating, mean) for r in rows])
+    untrained, _ = svd_plus_plus(df, SvdConf(seed=3, passes=0))
+    assert rmse([(r.rating, r.prediction) for r in rows]) < rmse([(r.rating, r.prediction) for r in untrained.collect()])
     again, _ = svd_plus_plus(df, SvdConf(seed=3))
     first = {(r.user_id, r.item_id): r.prediction for r in rows}
     for r in again.collect():
