@@ -55,16 +55,23 @@ class Graph:
 
     # ----------------------------------------------------------------- build
     @classmethod
-    def from_tables(cls, vertices: DataFrame, edges: DataFrame, defaults: dict[str, Any] | None = None) -> "Graph":
+    def from_tables(
+        cls,
+        vertices: DataFrame,
+        edges: DataFrame,
+        defaults: dict[str, Any] | None = None,
+        pairs: DataFrame | None = None,
+    ) -> "Graph":
         """Graph from a vertex and an edge table.
 
         Edge endpoints without a vertex row become vertices whose attributes
         are ``defaults`` (NULL for columns not named).  Only absent vertices
         get defaults: a stored NULL stays NULL.  ``vertices`` must already be
-        unique on ``id``.
+        unique on ``id``.  ``pairs`` may name a cheaper table with the same
+        endpoints, such as the rows that ``edges`` was deduplicated from.
         """
         defaults = defaults or {}
-        missing = endpoints(edges).join(vertices.select(ID), ID, "left_anti")
+        missing = endpoints(edges if pairs is None else pairs).join(vertices.select(ID), ID, "left_anti")
         fields = {f.name: f.dataType for f in vertices.schema.fields}
         filled = missing.select(
             *[

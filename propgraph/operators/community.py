@@ -130,6 +130,7 @@ def label_propagation(
     return state
 
 
+@iterative
 def triangle_count(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Triangles through each vertex, ignoring direction, duplicates and self-loops.
 
@@ -147,6 +148,8 @@ def triangle_count(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
         .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         .distinct()
     )
+    # Degrees, orientation and the closing check all read the simple edges; they are worked out once.
+    simple, _ = Rounds(edges.sparkSession).advance(simple)
     degree = (
         simple.select(F.col("a").alias("v"))
         .union(simple.select(F.col("b").alias("v")))

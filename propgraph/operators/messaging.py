@@ -36,6 +36,10 @@ class MessageEdges:
     ):
         spark = edges.sparkSession
         self.num_partitions = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # The counts and the layout both read the edges, which are often a costly aggregate.
+        own_cache = not edges.is_cached
+        if own_cache:
+            edges.persist(StorageLevel.MEMORY_AND_DISK)
         # One pass gives both the per-source edge counts and, from them, the total.
         out_counts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
         sizes = out_counts.agg(F.sum("_n").alias("total"), F.max("_n").alias("largest")).first()
@@ -65,6 +69,8 @@ class MessageEdges:
             self.hot = None
             hot.unpersist()
         self.light.count()
+        if own_cache:
+            edges.unpersist()
 
     def gather(self, values: DataFrame, key: str = "id") -> DataFrame:
         """Edges whose ``src`` has a row in ``values``, with that row's columns.

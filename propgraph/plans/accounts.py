@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from propgraph.functions.columns import floor_div, normalize_rel
 from propgraph.graph import Graph, endpoints
@@ -23,7 +24,7 @@ from propgraph.session import input_fingerprint, stable_dir, work_dir
 from propgraph.sources import sinks
 from propgraph.sources.tables import (
     EDGE_COLUMNS,
-    clean_follows as split_follows,
+    checked_follows,
     current_accounts as latest_accounts,
     follow_edges,
     load_account_graph,
@@ -56,6 +57,11 @@ def _attributed(spark: SparkSession, data_dir: str, attrs: list[str]) -> Graph:
     return Graph(vertices, _edges(spark, data_dir))
 
 
+def _endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All follow endpoints, read from the raw rows: repeats don't change a set of ids."""
+    return endpoints(read_table(spark, data_dir, "follows"))
+
+
 def most_out_edges(edges: DataFrame) -> int:
     """The vertex with the most out-edges, ties to the smaller id (one scalar to the driver)."""
     row = agg.top_k(agg.out_degrees(edges), "out_degree", 1).first()
@@ -102,12 +108,11 @@ def canonical_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_follows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate follow rows: write the clean edge table and the quarantine; return the clean rows."""
-    clean, quarantine = split_follows(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "follows"))
+    """Validate follow rows: write clean edges and quarantined rows as two partitions; return the clean rows."""
+    checked = checked_follows(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "follows"))
     out = work_dir(spark, "clean_follows")
-    clean.write.parquet(f"{out}/clean")
-    quarantine.write.parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/clean")
+    checked.write.partitionBy("outcome").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).where(F.col("outcome") == "clean").select(*EDGE_COLUMNS)
 
 
 def save_load_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +131,20 @@ def save_load_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- views
 def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """Some ``n`` distinct edges for a quick look (which ones is unspecified)."""
-    return _edges(spark, data_dir).limit(n)
+    """Some ``n`` distinct edges for a quick look (which ones is unspecified).
+
+    A slice of the table nearly always holds enough of them.  Only where it is
+    full of repeated rows is the whole table deduplicated.
+    """
+    edges = read_table(spark, data_dir, "follows").select(*EDGE_COLUMNS)
+    times = {f.name for f in edges.schema if isinstance(f.dataType, TimestampType)}
+    # Times travel as numbers, so that no time zone of this process touches them.
+    plain = edges.select(*(F.unix_micros(c).alias(c) if c in times else F.col(c) for c in edges.columns))
+    rows = list(dict.fromkeys(plain.take(50 * n)))[:n]
+    if len(rows) < n:
+        return _edges(spark, data_dir).limit(n)
+    found = spark.createDataFrame(rows, plain.schema)
+    return found.select(*(F.timestamp_micros(c).alias(c) if c in times else F.col(c) for c in edges.columns))
 
 
 def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,7 +413,7 @@ def pagerank_normalized(spark: SparkSession, data_dir: str, tol: float = 0.001)
 def pagerank_triplets(spark: SparkSession, data_dir: str, tol: float = 0.001) -> DataFrame:
     """Every edge with both endpoints' PageRank and its share 1 / outdeg(src)."""
     e = _edges(spark, data_dir).select("src", "dst")
-    ranks = delta_pagerank(endpoints(e), e, tol)
+    ranks = delta_pagerank(_endpoints(spark, data_dir), e, tol)
     out = agg.out_degrees(e).select(F.col("id").alias("src"), (F.lit(1.0) / F.col("out_degree")).alias("share"))
     g = Graph(ranks, e.join(out, "src"))
     return g.triplets(["rank"], ["rank"]).select("src", "dst", "src_rank", "dst_rank", "share")
@@ -413,7 +430,7 @@ def follows_influence_top(spark: SparkSession, data_dir: str, k: int = 10, tol:
 def personalized_pagerank_scores(spark: SparkSession, data_dir: str, tol: float = 0.001) -> DataFrame:
     """PageRank restarted at the vertex with the most out-edges, scaled to sum to 1; rows with score > 0."""
     e = _edges(spark, data_dir).select("src", "dst")
-    scores = personalized_pagerank(endpoints(e), e, most_out_edges(e), tol)
+    scores = personalized_pagerank(_endpoints(spark, data_dir), e, most_out_edges(e), tol)
     return scores.where(F.col("score") > 0)
 
 
@@ -509,7 +526,7 @@ def landmark_hops(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Hop counts from every vertex to each of the ``k`` vertices with the most in-edges."""
     e = _edges(spark, data_dir).select("src", "dst")
     marks = [int(r["id"]) for r in agg.top_k(agg.in_degrees(e), "in_degree", k).collect()]
-    return landmark_distances(endpoints(e), e, marks)
+    return landmark_distances(_endpoints(spark, data_dir), e, marks)
 
 
 def pregel_max_upstream_age(spark: SparkSession, data_dir: str) -> DataFrame:

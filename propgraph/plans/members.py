@@ -31,8 +31,9 @@ def _attach(spark: SparkSession, data_dir: str, per_vertex: DataFrame, column: s
 
 def follower_rank_by_username(spark: SparkSession, data_dir: str, tol: float = 0.0001) -> DataFrame:
     """PageRank of the follow graph at tolerance ``tol`` for every member, with usernames."""
-    e = follow_edges(read_table(spark, data_dir, "follows")).select("src", "dst")
-    return _attach(spark, data_dir, delta_pagerank(endpoints(e), e, tol), "rank")
+    follows = read_table(spark, data_dir, "follows")
+    ranks = delta_pagerank(endpoints(follows), follow_edges(follows).select("src", "dst"), tol)
+    return _attach(spark, data_dir, ranks, "rank")
 
 
 def follower_components_by_username(spark: SparkSession, data_dir: str) -> DataFrame:

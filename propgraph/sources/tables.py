@@ -73,7 +73,7 @@ def account_graph(
     Edges are the follow rows with exact repeats collapsed.
     """
     vertices = current_accounts(accounts, attrs).withColumnRenamed("account_id", "id")
-    return Graph.from_tables(vertices, follow_edges(follows), defaults)
+    return Graph.from_tables(vertices, follow_edges(follows), defaults, pairs=follows)
 
 
 def load_account_graph(
@@ -89,20 +89,19 @@ def relation_edges(edges: DataFrame, relation: str) -> DataFrame:
     return edges.where(normalize_rel("rel") == F.lit(relation))
 
 
-def clean_follows(accounts: DataFrame, follows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split deduplicated follow rows into clean edges and quarantined rows.
+def checked_follows(accounts: DataFrame, follows: DataFrame) -> DataFrame:
+    """Mark deduplicated follow rows as ``clean`` or ``quarantine`` in a column ``outcome``.
 
     A row is quarantined when its relation (trimmed, lower-cased) is NULL or
     not one of the known relations, or when an endpoint has no account row;
     ``reason`` names the first failed check.  Clean rows carry the normalized
-    relation and every other column verbatim.  Every deduplicated row lands
-    in exactly one of the two outputs.
+    relation and every other column verbatim; quarantined rows are verbatim.
     """
     ids = accounts.select(F.col("account_id").alias("_aid")).distinct()
     rows = follow_edges(follows)
     rel = normalize_rel("rel")
     known = attach(rows, ids.withColumnRenamed("_aid", "_s"), "src", "_s", "left")
-    checked = (
+    return (
         attach(known, ids.withColumnRenamed("_aid", "_d"), "dst", "_d", "left")
         .withColumn(
             "reason",
@@ -111,13 +110,10 @@ def clean_follows(accounts: DataFrame, follows: DataFrame) -> tuple[DataFrame, D
             .when(F.col("_s").isNull(), F.lit("source has no account"))
             .when(F.col("_d").isNull(), F.lit("destination has no account")),
         )
-        .drop("_s", "_d")
-    )
-    clean = checked.where(F.col("reason").isNull()).select(
-        "src", "dst", rel.alias("rel"), "weight", "created_at", "ingested_at"
+        .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
+        .withColumn("rel", F.when(F.col("reason").isNull(), rel).otherwise(F.col("rel")))
+        .select(*EDGE_COLUMNS, "reason", "outcome")
     )
-    quarantine = checked.where(F.col("reason").isNotNull()).select(*EDGE_COLUMNS, "reason")
-    return clean, quarantine
 
 
 def upsert_latest(
