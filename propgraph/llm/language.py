@@ -20,6 +20,7 @@ TRAINING_ROWS = 20_000
 UNKNOWN = "und"
 CHARACTERS = 1 << 19
 KEPT_TRIGRAMS = 20_000
+LETTER_BITS = 21  # enough for every Unicode character, so three letters fit into 63 bits
 
 
 class LetterVectors:
@@ -28,23 +29,22 @@ class LetterVectors:
     def __init__(self, dimensions: int):
         self.dimensions = dimensions
         self.index = np.full(0x110000, -1, np.int32)  # of each character; 0 for all that aren't letters
-        self.letters = np.ones((1, dimensions), np.int8)
+        self.letters = np.packbits(np.ones((1, dimensions), np.uint8), axis=1)  # bits, as there may be 100,000s
         self.known = np.zeros(0, np.int64)
         self.vectors = np.zeros((0, dimensions), np.float32)
         self._learn(np.array([32]))
 
     def _learn(self, characters: np.ndarray) -> None:
-        for c in characters:
-            if self.index[c] < 0:
-                letter = chr(c).isalpha()
-                if letter or c == 32:
-                    row = np.random.default_rng(int(c)).integers(0, 2, self.dimensions, np.int8) * 2 - 1
-                    self.letters = np.concatenate([self.letters, row[None]])
-                self.index[c] = len(self.letters) - 1 if letter or c == 32 else 1
+        new = [int(c) for c in characters if chr(c).isalpha() or c == 32]
+        self.index[characters] = 1
+        self.index[new] = np.arange(len(new)) + len(self.letters)
+        rows = [np.packbits(np.random.default_rng(c).integers(0, 2, self.dimensions, np.int8)) for c in new]
+        self.letters = np.concatenate([self.letters, *(row[None] for row in rows)])
 
     def profiles(self, texts: list[str]) -> np.ndarray:
         """A row for each text, of length 1, or 0 for a text without letters."""
-        joined = "  ".join([*texts, ""]).lower()
+        # With a word end in front, the n-th trigram has the n-th character of the texts in its middle.
+        joined = " " + "  ".join([*texts, ""]).lower()
         # Lower case can be longer than the text, so the lengths are taken afterwards.
         lengths = np.array([len(t.lower()) for t in texts]) + 2
         characters = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
@@ -56,23 +56,27 @@ class LetterVectors:
         a, b, c = letters[:-2], letters[1:-1], letters[2:]
         text = np.repeat(np.arange(len(texts)), lengths)[: len(a)]
         real = b > 1  # a letter in the middle; its neighbours may be word ends
-        code = (text[real] << 42) | (a[real] << 28) | (b[real] << 14) | c[real]
-        pairs, counts = np.unique(code, return_counts=True)
-        trigrams, column = np.unique(pairs & ((1 << 42) - 1), return_inverse=True)
+        code = (a[real] << 2 * LETTER_BITS) | (b[real] << LETTER_BITS) | c[real]
+        trigrams, column = np.unique(code, return_inverse=True)
+        pairs, counts = np.unique(text[real] * len(trigrams) + column, return_counts=True)
+        row, column = np.divmod(pairs, max(1, len(trigrams)))
         out = np.zeros((len(texts), self.dimensions), np.float32)
         for at in range(0, len(trigrams), KEPT_TRIGRAMS):
             here = (column >= at) & (column < at + KEPT_TRIGRAMS)
             weights = np.zeros((len(texts), min(KEPT_TRIGRAMS, len(trigrams) - at)), np.float32)
-            weights[pairs[here] >> 42, column[here] - at] = counts[here]
+            weights[row[here], column[here] - at] = counts[here]
             out += weights @ self._bound(trigrams[at : at + KEPT_TRIGRAMS])
         norm = np.linalg.norm(out, axis=1, keepdims=True)
         return np.divide(out, norm, out=out, where=norm > 0)
 
+    def _signs(self, letters: np.ndarray) -> np.ndarray:
+        return np.unpackbits(self.letters[letters], axis=1, count=self.dimensions).view(np.int8) * 2 - 1
+
     def _bound(self, trigrams: np.ndarray) -> np.ndarray:
         new = np.setdiff1d(trigrams, self.known)
         if len(new):
-            mask = (1 << 14) - 1
-            a, b, c = (self.letters[(new >> shift) & mask] for shift in (28, 14, 0))
+            mask = (1 << LETTER_BITS) - 1
+            a, b, c = (self._signs((new >> place * LETTER_BITS) & mask) for place in (2, 1, 0))
             made = (np.roll(a, 2, axis=1) * np.roll(b, 1, axis=1) * c).astype(np.float32)
             if len(self.known) + len(new) > KEPT_TRIGRAMS:
                 self.known, self.vectors = self.known[:0], self.vectors[:0]

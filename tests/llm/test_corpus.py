@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propgraph.llm.chat import render_conversations
-from propgraph.llm.language import train_languages
+from propgraph.llm.language import LetterVectors, train_languages
 from propgraph.llm.maxscore import search_inner_product
 from propgraph.llm.mixing import mix_sources, source_weights
 from propgraph.llm.neighbours import nearest_by_cosine
@@ -190,6 +190,20 @@ def test_language_and_quality_on_held_out_texts(spark):
     assert all(0 <= r[0] <= 1 for r in odd.select(quality.score(F.col("text"))).collect())
 
 
+def test_letters_of_large_scripts_keep_vectors_of_their_own():
+    chinese, korean = ("".join(map(chr, range(*block))) for block in ((0x4E00, 0xA000), (0xAC00, 0xD7A4)))
+    texts = [chinese, "plain words", korean[-40:], korean, "", korean[:50]]
+    together = LetterVectors(64).profiles(texts)
+    for text, profile in zip(texts, together, strict=True):
+        assert np.allclose(LetterVectors(64).profiles([text])[0], profile, atol=1e-6)
+    # A text of one letter is a single trigram: the letter between two word ends.
+    letters = LetterVectors(64)
+    letters.profiles([chinese + korean])
+    last = [np.random.default_rng(ord(c)).integers(0, 2, 64, np.int8) * 2.0 - 1 for c in (" ", korean[-1])]
+    expected = np.roll(last[0], 2) * np.roll(last[1], 1) * last[0]
+    assert np.allclose(letters.profiles(["x", korean[-1]])[1] * 8, expected)
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.where("doc_id < 0")
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
