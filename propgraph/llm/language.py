@@ -141,12 +141,14 @@ def train_languages(
 ) -> LanguageModel:
     """Learn prototypes from ``(doc_id, text, lang)``; rows with a null text or language teach nothing.
 
-    About ``training_rows`` rows are used, chosen by a hash of ``doc_id`` and the
-    text's start; this bounds the training, not what the model is applied to.
+    About ``training_rows`` rows of each language are used, and at least one however
+    rare it is, chosen by a hash of ``doc_id`` and the text's start; this bounds the
+    training, not what the model is applied to.
     """
-    labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = min(1.0, training_rows / max(1, labelled.count()))
-    chosen = F.pmod(F.xxhash64(F.lit("train"), "doc_id", F.substring("text", 1, 64)), F.lit(1 << 20)) < int(share * (1 << 20))
+    draw = F.pmod(F.xxhash64(F.lit("train"), "doc_id", F.substring("text", 1, 64)), F.lit(1 << 40))
+    labelled = labelled.where("text is not null and lang is not null").select("text", "lang", draw.alias("draw"))
+    share = F.lit(float(training_rows)) / F.count(F.lit(1))
+    limits = labelled.groupBy("lang").agg(F.greatest(share * (1 << 40), F.min("draw") + 1.0).alias("limit"))
 
     def sums(batches):
         for batch in batches:
@@ -157,7 +159,8 @@ def train_languages(
                     total[lang] += profiles[languages[row : row + len(profiles)] == lang].sum(axis=0)
             yield pa.RecordBatch.from_pydict({"lang": list(total), "profile": [x.tolist() for x in total.values()]})
 
-    parts = labelled.where(chosen).mapInArrow(sums, "lang string, profile array<double>")
+    chosen = labelled.join(F.broadcast(limits), "lang").where("draw < limit").select("text", "lang")
+    parts = chosen.mapInArrow(sums, "lang string, profile array<double>")
     rows = (
         parts.select("lang", F.posexplode("profile").alias("at", "x"))
         .groupBy("lang", "at")

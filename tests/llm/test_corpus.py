@@ -204,6 +204,13 @@ def test_letters_of_large_scripts_keep_vectors_of_their_own():
     assert np.allclose(letters.profiles(["x", korean[-1]])[1] * 8, expected)
 
 
+def test_a_rare_language_is_learned_from_a_small_sample(spark):
+    rows = [(i, f"word {i}", "common") for i in range(2000)] + [(5000 + i, "zzz", f"rare {i}") for i in range(5)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = train_languages(table, dimensions=64, training_rows=20).languages
+    assert found == ["common", *(f"rare {i}" for i in range(5))]
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.where("doc_id < 0")
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
