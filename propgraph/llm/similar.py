@@ -44,7 +44,7 @@ def shingle_sets(texts: pa.Array, size: int):
 
 
 def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
-    """``(doc_id, a, b, tokens)``: 128 bits that identify the shingle set, and its min-hash tokens.
+    """``(_row, doc_id, a, b, tokens)``: 128 bits that identify the shingle set, and its min-hash tokens.
 
     Texts without a word have no row.
     """
@@ -59,15 +59,15 @@ def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
                 tokens = np.empty((len(begins), TOKENS), np.uint32)
                 for i, factor in enumerate(factors):
                     tokens[:, i] = np.minimum.reduceat(found * factor >> np.uint64(32), begins)
-                ids = batch["doc_id"].take(pa.array(row + text[begins]))
+                ids = batch.select(["_row", "doc_id"]).take(pa.array(row + text[begins]))
                 a, b = (np.add.reduceat(x, begins).view(np.int64) for x in (found, mixed(found)))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(a), pa.array(b), pa.array([t.tobytes() for t in tokens], pa.binary())],
-                    ["doc_id", "a", "b", "tokens"],
+                    [*ids.columns, pa.array(a), pa.array(b), pa.array([t.tobytes() for t in tokens], pa.binary())],
+                    ["_row", "doc_id", "a", "b", "tokens"],
                 )
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.lower(F.col("text").cast("string")).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, a long, b long, tokens binary")
+    rows = docs.select("_row", F.col("doc_id").cast("long"), F.lower(F.col("text").cast("string")).alias("text"))
+    return rows.mapInArrow(run, "_row long, doc_id long, a long, b long, tokens binary")
 
 
 def runs_for(recall: float, depth: int = DEPTH) -> int:
@@ -170,7 +170,6 @@ def _compare_sets(table: pa.Table, similarity: float) -> pa.Table:
     out = []
     for begin, end in _groups(table["tile"].to_numpy()):
         own = np.arange(begin, end)
-        own = own[np.unique(reps[own], return_index=True)[1]]  # repeated rows of a document count once
         if len(own) < 2:
             continue
         sizes = np.array([len(sets[i]) for i in own])
@@ -200,24 +199,22 @@ def _compare_sets(table: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"rep": rep, "links": links, "first": first})
 
 
-def similar_documents(
-    docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE_WORDS, recall: float = TARGET_RECALL
-) -> DataFrame:
-    """The class of every document: those joined by chains of links, texts of high Jaccard similarity.
+def _numbered_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``_row``, stored so that it stays the same: ``doc_id`` may be null or recur."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "similar-rows")
 
-    ``docs`` needs ``doc_id`` (an integer) and ``text``.  Texts are compared as
-    sets of ``size`` lower-case words in a row; a text of fewer words is one
-    shingle.  Null texts and texts without a word link to nothing.  Returns
-    ``(doc_id, class_id, links)`` for every row: the smallest ``doc_id`` of the
-    class, and the number of other rows at ``similarity`` or more, exact copies included.
-    Any two texts at the threshold meet with probability ``recall`` at least,
-    and nearly surely if they are closer or have a third one in common.
+
+def _row_classes(docs: DataFrame, similarity: float, size: int, recall: float) -> DataFrame:
+    """``(_row, doc_id, first, links)`` for every row; ``first`` has ``doc_id`` and ``_row`` of the first row in its class.
+
+    The first row is the one with the smallest ``doc_id``; rows without one come last.
     """
     prints = stored(_fingerprints(docs, size), "similar-prints")
+    first_row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
     reps = stored(
         prints.groupBy("a", "b")
-        .agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("tokens").alias("tokens"))
-        .where("rep is not null"),
+        .agg(F.min(first_row).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("tokens").alias("tokens"))
+        .withColumn("rep", F.col("first._row")),
         "similar-sets",
     )
     candidates = stored(candidate_links(reps.select("rep", "tokens"), similarity, recall), "similar-candidates")
@@ -238,7 +235,7 @@ def similar_documents(
                 rest = batch.drop_columns(["text"]).take(pa.array(row + text[begins]))
                 yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(cells, pa.binary())], [*rest.schema.names, "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), F.lower(F.col("text").cast("string")).alias("text"))
+    texts = docs.select(F.col("_row").alias("rep"), F.lower(F.col("text").cast("string")).alias("text"))
     members = active.join(texts, "rep").select("rep", "component", "parts", "half", "copies", "text")
     members = members.mapInArrow(sets, "rep long, component long, parts int, half int, copies long, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
@@ -261,21 +258,45 @@ def similar_documents(
         reps.join(known, "rep", "left").select(
             "a",
             "b",
-            F.coalesce("component", "rep").alias("class_id"),
+            "first",
+            F.coalesce("component", "rep").alias("component"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
         ),
         "similar-classes",
     )
-    found = prints.select("doc_id", "a", "b").join(by_set, ["a", "b"]).select("doc_id", "class_id", "links")
+    # Only classes of several sets need a look at the others' first rows.
+    several = by_set.groupBy("component").agg(F.min("first").alias("least"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    several = stored(several.select("component", "least"), "similar-firsts")
+    by_set = by_set.join(several, "component", "left").select("a", "b", F.coalesce("least", "first").alias("first"), "links")
+    found = prints.select("_row", "doc_id", "a", "b").join(by_set, ["a", "b"]).select("_row", "doc_id", "first", "links")
     blank = F.length(F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), r"[\x00-\x20]+", "")) == 0
-    alone = docs.where(blank).select(F.col("doc_id").cast("long"), F.col("doc_id").cast("long").alias("class_id"), F.lit(0).cast("long").alias("links"))
-    return found.union(alone)
+    alone = docs.where(blank).select("_row", F.col("doc_id").cast("long"))
+    return found.union(alone.select("_row", "doc_id", first_row.alias("first"), F.lit(0).cast("long").alias("links")))
+
+
+def similar_documents(
+    docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE_WORDS, recall: float = TARGET_RECALL
+) -> DataFrame:
+    """The class of every document: those joined by chains of links, texts of high Jaccard similarity.
+
+    ``docs`` needs ``doc_id`` (an integer) and ``text``.  Texts are compared as
+    sets of ``size`` lower-case words in a row; a text of fewer words is one
+    shingle.  Null texts and texts without a word link to nothing.  Returns
+    ``(doc_id, class_id, links)`` for every row: the smallest ``doc_id`` of the
+    class (null if no row of it has one), and the number of other rows at
+    ``similarity`` or more, exact copies included.
+    Any two texts at the threshold meet with probability ``recall`` at least,
+    and nearly surely if they are closer or have a third one in common.
+    """
+    found = _row_classes(_numbered_rows(docs.select("doc_id", "text")), similarity, size, recall)
+    return found.select("doc_id", F.col("first.doc_id").alias("class_id"), "links")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose class has a smaller ``doc_id``; rows without one stay."""
-    rest = similar_documents(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(rest, docs["doc_id"].cast("long") == rest["doc_id"], "left_anti")
+    """The first row of each class in ``docs``: the one with the smallest ``doc_id``, or any if no row has one."""
+    rows = _numbered_rows(docs)
+    rest = _row_classes(rows, SIMILARITY, SHINGLE_WORDS, TARGET_RECALL).where("_row <> first._row").select("_row")
+    return rows.join(rest, "_row", "left_anti").select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

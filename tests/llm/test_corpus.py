@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_repeats, drop_near_copies
 from propgraph.llm.chat import render_conversations
 from propgraph.llm.language import LetterVectors, train_languages
 from propgraph.llm.maxscore import search_inner_product
@@ -105,6 +106,22 @@ def test_similarity_join_equals_brute_force(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if r.class_id == i}
 
 
+@pytest.fixture(scope="module")
+def unclear_ids(spark):
+    """Texts whose ids recur or are null: a row given twice, copies without an id, and an id of two texts."""
+    rng = np.random.default_rng(8)
+    a, b, c, d = (" ".join("".join(rng.choice(list("abcdefgh"), 6)) for _ in range(120)) for _ in range(4))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b + " more"), (3, c), (3, d), (4, d + " more"), (None, None)]
+    return spark.createDataFrame(rows, "doc_id bigint, text string"), (a, b, c, d)
+
+
+def test_one_row_of_each_text_survives_both_removals(spark, unclear_ids):
+    docs, (a, b, c, d) = unclear_ids
+    kept = cut_repeats(spark, drop_near_copies(spark, docs, ""), "").collect()
+    found = Counter((r.doc_id, r.text and r.text.removesuffix(" more")) for r in kept)
+    assert found == Counter([(1, a), (None, b), (3, c), (3, d), (None, None)])
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, texts):
     rows = assign_shards(docs, shards=4).collect()
     load, slots, where = Counter(), {}, {}
