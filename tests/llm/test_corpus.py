@@ -122,6 +122,12 @@ def test_one_row_of_each_text_survives_both_removals(spark, unclear_ids):
     assert found == Counter([(1, a), (None, b), (3, c), (3, d), (None, None)])
 
 
+def test_rows_without_an_id_of_their_own_have_classes(unclear_ids):
+    found = Counter(map(tuple, similar_documents(unclear_ids[0]).select("doc_id", "class_id", "links").collect()))
+    first = {(1, 1, 2): 2, (None, 1, 2): 1, (None, None, 1): 2, (3, 3, 0): 1}
+    assert found == first | {(3, 3, 1): 1, (4, 3, 1): 1, (None, None, 0): 1}
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, texts):
     rows = assign_shards(docs, shards=4).collect()
     load, slots, where = Counter(), {}, {}
