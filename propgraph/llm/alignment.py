@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 
 from propgraph.llm.tables import stored
 
-ROWS = 500
+ROWS = 200
 # How byte-level BPE vocabularies of this kind split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s+"""
 
 _PAIRS: dict[tuple[str, str], "TokenizerPair"] = {}
+_NAMES: list[bytes] = []
 
 
 def byte_characters() -> dict[str, int]:
@@ -122,7 +123,58 @@ def shared_ends(a: np.ndarray, b: np.ndarray, a_count: np.ndarray, b_count: np.n
     return same, found[same]
 
 
-def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
+def _values(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in a column of binary values, without a copy, and how many each row has.  Nulls have none."""
+    column = column.fill_null(b"")
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int32)
+    values = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if ends[-1] > ends[0] else np.zeros(0, np.uint8)
+    return values.view(kind), np.diff(ends) // np.dtype(kind).itemsize
+
+
+def _align(pair: TokenizerPair, rows: pa.RecordBatch) -> pa.RecordBatch:
+    a_ids, b_ids = zip(*(pair.encode(text or "") for text in rows["text"].to_pylist()), strict=True)
+    a_count, b_count = (np.array([len(x) // 4 for x in ids]) for ids in (a_ids, b_ids))
+    a = np.cumsum(pair.a_sizes[np.frombuffer(b"".join(a_ids), "<u4")])
+    b = np.cumsum(pair.b_sizes[np.frombuffer(b"".join(b_ids), "<u4")])
+    a_last, b_last = shared_ends(a, b, a_count, b_count)
+    # Each text's last end is shared, so groups never cross texts.
+    cuts = np.searchsorted(a_last, np.cumsum(a_count))[:-1]
+    groups = [[x.astype("<u4").tobytes() for x in np.split(np.diff(last, prepend=-1), cuts)] for last in (a_last, b_last)]
+    return pa.RecordBatch.from_arrays(
+        [rows["doc_id"], *(pa.array(x, pa.binary()) for x in (a_ids, b_ids, *groups))],
+        ["doc_id", "a_ids", "b_ids", "a_groups", "b_groups"],
+    )
+
+
+def _summary(aligned: pa.RecordBatch) -> pa.RecordBatch:
+    links, hashes, counts = [], [], []
+    for a, b, a_groups, b_groups in zip(*(aligned[i].to_pylist() for i in (1, 2, 3, 4)), strict=True):
+        a, b, a_groups, b_groups = (np.frombuffer(x, "<u4").astype(np.int64) for x in (a, b, a_groups, b_groups))
+        counts.append((len(a), len(b), len(a_groups)))
+        ends = [x[np.cumsum(n) - 1] if len(x) else x for x, n in ((a, a_groups), (b, b_groups))]
+        links.append(np.stack(ends, axis=1).astype("<u4").tobytes())
+        hashes.append(sha256(group_text(a, b, a_groups, b_groups)).hexdigest() if len(a) else "")
+    return pa.RecordBatch.from_arrays(
+        [aligned["doc_id"], *(pa.array(x, pa.int64()) for x in zip(*counts, strict=True)), pa.array(links, pa.binary()), pa.array(hashes, pa.string())],
+        ["doc_id", "n_a", "n_b", "n_groups", "links", "groups_sha256"],
+    )
+
+
+def group_text(a: np.ndarray, b: np.ndarray, a_groups: np.ndarray, b_groups: np.ndarray) -> bytes:
+    """Groups as ``a1,a2|b1;a3|b2,b3``."""
+    sizes = np.stack([a_groups, b_groups], axis=1).ravel()
+    side = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
+    ids, mark = np.empty(len(side), np.int64), np.zeros(len(side), np.int64)
+    ids[side], ids[~side] = a, b
+    last = np.cumsum(sizes) - 1
+    mark[last[::2]], mark[last[1::2]] = 1, 2
+    for i in range(len(_NAMES) // 3, int(ids.max()) + 1):
+        _NAMES.extend(f"{i}{end}".encode() for end in ",|;")
+    return b"".join(map(_NAMES.__getitem__, (3 * ids + mark).tolist()))[:-1]
+
+
+def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | None = None, summary: bool = False) -> DataFrame:
     """``(doc_id, a_ids, b_ids, a_groups, b_groups)`` for every row of ``docs`` ``(doc_id, text)``.
 
     ``a_ids`` and ``b_ids`` are the text's token ids in a byte-level BPE vocabulary
@@ -132,6 +184,9 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | N
     ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder named by
     ``TOKENIZER_DIR``.  Null and empty texts, and those that either vocabulary can't spell
     exactly, have no tokens.  ``doc_id`` may be null or recur; other columns are left out.
+
+    With ``summary``, a row has ``n_a``, ``n_b`` and ``n_groups`` instead, ``links`` with the two ids that
+    finish each group in turn, and ``groups_sha256``, a hash of ``group_text``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,49 +197,33 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | N
         pair = _PAIRS.get(paths) or _PAIRS.setdefault(paths, TokenizerPair(*paths))
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
-                part = batch.slice(at, ROWS)
-                found = [pair.encode(text or "") for text in part["text"].to_pylist()]
-                a_ids, b_ids = zip(*found, strict=True)
-                a_count, b_count = (np.array([len(x) // 4 for x in ids]) for ids in (a_ids, b_ids))
-                a = np.cumsum(pair.a_sizes[np.frombuffer(b"".join(a_ids), "<u4")])
-                b = np.cumsum(pair.b_sizes[np.frombuffer(b"".join(b_ids), "<u4")])
-                a_last, b_last = shared_ends(a, b, a_count, b_count)
-                # Each text's last end is shared, so groups never cross texts.
-                cuts = np.searchsorted(a_last, np.cumsum(a_count))
-                a_groups, b_groups = (
-                    [x.astype("<u4").tobytes() for x in np.split(np.diff(last, prepend=-1), cuts[:-1])] for last in (a_last, b_last)
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], *(pa.array(x, pa.binary()) for x in (a_ids, b_ids, a_groups, b_groups))],
-                    ["doc_id", "a_ids", "b_ids", "a_groups", "b_groups"],
-                )
+                aligned = _align(pair, batch.slice(at, ROWS))
+                yield _summary(aligned) if summary else aligned
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, f"doc_id {kind}, a_ids binary, b_ids binary, a_groups binary, b_groups binary")
+    columns = "n_a long, n_b long, n_groups long, links binary, groups_sha256 string"
+    return rows.mapInArrow(run, f"doc_id {kind}, {columns if summary else 'a_ids binary, b_ids binary, a_groups binary, b_groups binary'}")
 
 
-def _ints(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(x or b"", "<u4") for x in column.to_pylist()]
+def _counted(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(codes)), bool), codes[1:] != codes[:-1]]))
+    return codes[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
 def linked_pairs(aligned: DataFrame) -> DataFrame:
     """``(a_id, b_id, links, best)``: how often each pair finishes a group, and whether no other pair of ``b_id`` does so more.
 
-    ``aligned`` has ``links``: for each group the two finishing ids, as 32-bit integers in turn.
+    ``aligned`` is a summary made by ``align_tokens``, best a stored one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            new = np.sort(np.frombuffer(b"".join(x or b"" for x in batch["links"].to_pylist()), "<u8"))
-            first = np.flatnonzero(np.concatenate([new[:1] == new[:1], new[1:] != new[:-1]]))
-            codes = np.concatenate([codes, new[first]])
-            counts = np.concatenate([counts, np.diff(first, append=len(new))])
-            order = np.argsort(codes, kind="stable")
-            codes, counts = codes[order], counts[order]
-            first = np.flatnonzero(np.concatenate([codes[:1] == codes[:1], codes[1:] != codes[:-1]]))
-            codes, counts = codes[first], np.add.reduceat(counts, first) if len(first) else counts
+        for links in (batch["links"].slice(at, 5 * ROWS) for batch in batches for at in range(0, batch.num_rows, 5 * ROWS)):
+            new = _values(links, "<u8")[0]
+            codes, counts = _counted(np.concatenate([codes, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
         low = np.uint64(0xFFFFFFFF)
         yield pa.RecordBatch.from_arrays(
             [pa.array((codes & low).astype(np.int64)), pa.array((codes >> np.uint64(32)).astype(np.int64)), pa.array(counts)],
@@ -197,43 +236,6 @@ def linked_pairs(aligned: DataFrame) -> DataFrame:
     return pairs.join(most, "b_id").select("a_id", "b_id", "links", (F.col("links") == F.col("most")).alias("best"))
 
 
-def _group_text(a: np.ndarray, b: np.ndarray, a_groups: np.ndarray, b_groups: np.ndarray, names: np.ndarray) -> bytes:
-    """Groups as ``a1,a2|b1;a3|b2,b3``."""
-    sizes = np.stack([a_groups, b_groups], axis=1).ravel().astype(np.int64)
-    last = np.cumsum(sizes) - 1
-    side = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
-    ids = np.empty(len(side), np.int64)
-    ids[side], ids[~side] = a, b
-    kind = np.zeros(len(side), np.int64)
-    kind[last[::2]], kind[last[1::2]] = 1, 2
-    return b"".join(names[3 * ids + kind].tolist())[:-1]
-
-
-def summarized(aligned: DataFrame) -> DataFrame:
-    """Per row of ``align_tokens``: token and group counts, the ids that finish each group, and a hash of all groups."""
-    names: list[np.ndarray] = []
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links, hashes = [], []
-            columns = [_ints(batch[c]) for c in ("a_ids", "b_ids", "a_groups", "b_groups")]
-            for a, b, a_groups, b_groups in zip(*columns, strict=True):
-                top = int(max(a.max(initial=0), b.max(initial=0))) + 1
-                if not names or 3 * top > len(names[0]):
-                    names[:] = [np.array([f"{i}{end}".encode() for i in range(2 * top) for end in ",|;"], object)]
-                ends = [x[np.cumsum(n.astype(np.int64)) - 1] if len(x) else x for x, n in ((a, a_groups), (b, b_groups))]
-                links.append(np.stack(ends, axis=1).tobytes())
-                hashes.append(sha256(_group_text(a, b, a_groups, b_groups, names[0])).hexdigest() if len(a) else "")
-            counts = [pa.array([len(x) for x in columns[i]], pa.int64()) for i in (0, 1, 2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *counts, pa.array(links, pa.binary()), pa.array(hashes, pa.string())],
-                ["doc_id", "n_a", "n_b", "n_groups", "links", "groups_sha256"],
-            )
-
-    kind = aligned.schema["doc_id"].dataType.simpleString()
-    return aligned.mapInArrow(run, f"doc_id {kind}, n_a long, n_b long, n_groups long, links binary, groups_sha256 string")
-
-
 def with_link_counts(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """``rows`` with ``n_links``, ``n_best`` and ``count_sum``: their links, those that are best for their piece, and all counts summed.
 
@@ -246,14 +248,14 @@ def with_link_counts(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     best = table["best"].to_numpy(zero_copy_only=False)[order]
 
     def look_up(column: pa.Array) -> pa.Array:
-        texts = [np.frombuffer(x or b"", "<u8") for x in column.to_pylist()]
-        n = np.array([len(x) for x in texts], np.int64)
-        at = np.searchsorted(codes, np.concatenate(texts)) if len(texts) else np.zeros(0, np.int64)
-        sums = [np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)]) for x in (best, counts)]
-        last = np.cumsum(n)
-        return pa.StructArray.from_arrays(
-            [pa.array(n), *(pa.array(s[last] - s[last - n]) for s in sums)], ["n_links", "n_best", "count_sum"]
-        )
+        found = [np.zeros((0, 3), np.int64)]
+        for begin in range(0, len(column), ROWS):
+            links, n = _values(column.slice(begin, ROWS), "<u8")
+            at = np.searchsorted(codes, links)
+            last = np.cumsum(n)
+            sums = [np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)]) for x in (best, counts)]
+            found.append(np.stack([n, *(s[last] - s[last - n] for s in sums)], axis=1))
+        return pa.StructArray.from_arrays([pa.array(x) for x in np.concatenate(found).T.copy()], ["n_links", "n_best", "count_sum"])
 
     found = F.arrow_udf(look_up, "struct<n_links long, n_best long, count_sum long>")(F.col("links"))
     return rows.withColumn("_found", found).select(*rows.columns, "_found.*")
@@ -262,7 +264,7 @@ def with_link_counts(rows: DataFrame, pairs: DataFrame) -> DataFrame:
 def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document, and how usual its links are in the corpus."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    rows = stored(summarized(align_tokens(docs)), "alignment-documents")
+    rows = stored(align_tokens(docs, summary=True), "alignment-documents")
     return with_link_counts(rows, linked_pairs(rows)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )

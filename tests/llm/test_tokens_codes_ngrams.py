@@ -9,7 +9,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from propgraph.llm.alignment import align_tokens, gallop, linked_pairs, summarized, with_link_counts
+from propgraph.llm.alignment import align_tokens, gallop, linked_pairs, with_link_counts
 from propgraph.llm.codes import Codebooks, encode_vectors, exact_products, integer_vectors, train_codebooks
 from propgraph.llm.ngrams import train_language_model
 
@@ -81,7 +81,7 @@ def test_alignment_equals_set_intersection(spark, docs):
     for (_, piece), n in counts.items():
         best[piece] = max(best[piece], n)
 
-    found = summarized(align_tokens(docs)).cache()
+    found = align_tokens(docs, summary=True).cache()
     got = with_link_counts(found, linked_pairs(found)).collect()
     assert len(got) == len(rows)
     for r, (x, y, groups, links) in zip(got, expected, strict=True):
@@ -93,7 +93,7 @@ def test_alignment_equals_set_intersection(spark, docs):
 
 
 def test_alignment_of_no_documents(docs):
-    found = summarized(align_tokens(docs.limit(0))).cache()
+    found = align_tokens(docs.limit(0), summary=True).cache()
     assert with_link_counts(found, linked_pairs(found)).count() == 0
 
 
@@ -171,7 +171,7 @@ def kneser_ney(training, texts, order):
     return scores
 
 
-@pytest.mark.parametrize("order, shard_bytes", [(1, 1 << 20), (2, 50), (3, 200)])
+@pytest.mark.parametrize("order, shard_bytes", [(1, 50), (2, 50), (3, 1 << 20)])
 def test_language_model_equals_textbook_formulas(spark, order, shard_bytes):
     training = ["To be or not to be", "to be\x0bthat is", "To  BE", "", None, "is that a question ÄÖ äö", "to be", "to be"]
     texts = [*training, "unseen words to be", "ÄÖ be that", "\x00\x1f to"]
