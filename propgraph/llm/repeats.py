@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph.llm.tables import map_groups, stored
-from propgraph.llm.textbytes import MIX, chunks, rolling, span_hash
+from propgraph.llm.textbytes import MIX, chunks, rolling, run_hashes, span_hash
 
 LENGTH = 400
 GRAM = 24
 SYMBOLS = 4
 SHARD_BYTES = 1 << 17
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 19
 GROUP_PIECES = 4096
 SECOND_BASE = np.uint64(0xA0761D6478BD642F)
 
@@ -48,21 +48,26 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram
     if len(data) < length or starts.max() <= 0:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     sums = rolling(data)
-    at = np.arange(len(data) - gram + 1)
     bits = np.uint64(max(1, int(len(data)).bit_length()))
     low = (np.uint64(1) << bits) - np.uint64(1)
-    grams = (span_hash(sums, at, at + gram) & ~low) | at.astype(np.uint64)
     # Sliding minimum: every window is the end of one block and the beginning of the next.
-    padded = np.full(-(-len(grams) // window) * window, ~np.uint64(0))
-    padded[: len(grams)] = grams
-    blocks = padded.reshape(-1, window)
-    head = np.minimum.accumulate(blocks, axis=1).ravel()
-    tail = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    count = len(data) - gram + 1
+    blocks = np.full((-(-count // window), window), ~np.uint64(0))
+    grams = blocks.reshape(-1)[:count]
+    grams[:] = run_hashes(sums, gram)
+    grams &= ~low
+    grams |= np.arange(count, dtype=np.uint64)
     n = len(data) - length + 1
-    anchor = (np.minimum(tail[:n], head[window - 1 : window - 1 + n]) & low).astype(np.int64)
+    least = np.minimum.accumulate(blocks, axis=1).ravel()[window - 1 : window - 1 + n].copy()
+    np.minimum.accumulate(blocks[:, ::-1], axis=1, out=blocks[:, ::-1])
+    np.minimum(least, grams[:n], out=least)
+    del blocks, grams
+    least &= low
+    anchor = least.astype(np.int32)
+    del least
 
     band = band or (window + 1) // 2
-    step = (anchor - np.arange(n)) // band
+    step = (anchor - np.arange(n, dtype=np.int32)) // np.int32(band)
     valid = np.zeros(len(data) + 1, np.int8)
     has = starts > 0
     valid[offsets[:-1][has]] += 1
@@ -74,7 +79,7 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram
     first = np.flatnonzero(new)
     edges = np.flatnonzero(np.concatenate([new | ~valid, [True]]))
     count = edges[np.searchsorted(edges, first, side="right")] - first
-    anchor, step = anchor[first], step[first]
+    anchor, step = anchor[first].astype(np.int64), step[first].astype(np.int64)
     nearest, farthest = anchor - step * band, anchor - np.minimum((step + 1) * band, window) + 1
     key = span_hash(sums, nearest, farthest + length) ^ (step.astype(np.uint64) * MIX)
     whole = span_hash(rolling(data, SECOND_BASE), first, first + count - 1 + length, SECOND_BASE)
@@ -105,15 +110,15 @@ class ShardTransform:
             rank = np.unique(rank * (rank.max() + 1) + ahead, return_inverse=True)[1]
             step *= 2
         order = np.concatenate([np.flatnonzero(~has), np.flatnonzero(has)[np.argsort(rank[has], kind="stable")]])
-        self.order = place[order]
+        self.order = place[order].astype(np.int32)
         self.empty = int((~has).sum())
         inside = self.order - block >= begin[order]
-        self.last = np.where(inside, symbol[np.where(inside, self.order - block, 0)], -1)
+        self.last = np.where(inside, symbol[np.where(inside, self.order - block, 0)], np.int32(-1))
 
 
 def _stable_order(symbols: np.ndarray) -> np.ndarray:
     """A stable sort by two passes over 16 bits each, which NumPy sorts by counting."""
-    first = np.argsort((symbols & 0xFFFF).astype(np.uint16), kind="stable")
+    first = np.argsort((symbols & 0xFFFF).astype(np.uint16), kind="stable").astype(np.int32)
     high = (symbols >> 16).astype(np.uint16)
     return first[np.argsort(high[first], kind="stable")] if high.any() else first
 
@@ -126,30 +131,30 @@ def merge_transforms(shards: list[ShardTransform], symbols: int) -> tuple[np.nda
     n symbols.  Only the shards' numbers are moved, never suffixes.  Returns all
     suffixes in merged order, and whether each differs from the one before it.
     """
-    sizes = np.array([len(s.order) for s in shards])
-    offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     last = np.concatenate([s.last for s in shards])
     shard = np.arange(len(shards), dtype=np.uint16)
     empty = np.repeat(shard, [s.empty for s in shards])
     # Round 0: suffixes without a block, then all others, shard by shard.
     turn = np.concatenate([empty, np.repeat(shard, [len(s.order) - s.empty for s in shards])])
-    group = np.zeros(len(turn), np.int64)
+    group = np.zeros(len(turn), np.int32)
 
     def places(turn: np.ndarray) -> np.ndarray:
         """The n-th suffix of a shard in the interleaving is the n-th in the shard's order."""
-        found = np.empty(len(turn), np.int64)
-        found[np.argsort(turn, kind="stable")] = np.arange(len(turn))
+        found = np.empty(len(turn), np.int32)
+        found[np.argsort(turn, kind="stable")] = np.arange(len(turn), dtype=np.int32)
         return found
 
     for _ in range(symbols):
         before = last[places(turn)]
-        moved = np.flatnonzero(before >= 0)
+        moved = np.flatnonzero(before >= 0).astype(np.int32)
         moved = moved[_stable_order(before[moved])]
         own, ahead = before[moved], group[moved]
         differs = np.ones(len(moved), bool)
         differs[1:] = (own[1:] != own[:-1]) | (ahead[1:] != ahead[:-1])
+        del before, own, ahead
         turn = np.concatenate([empty, turn[moved]])
-        group = np.concatenate([np.arange(len(empty)), len(empty) - 1 + np.cumsum(differs)])
+        del moved
+        group = np.concatenate([np.arange(len(empty), dtype=np.int32), np.cumsum(differs, dtype=np.int32) + np.int32(len(empty) - 1)])
         if differs.all():
             break
     new = np.ones(len(group), bool)
@@ -157,6 +162,18 @@ def merge_transforms(shards: list[ShardTransform], symbols: int) -> tuple[np.nda
     return np.concatenate([s.order for s in shards])[places(turn)], new
 
 
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0 in the order of the values, equal ones alike."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.zeros(len(values), np.int32)
+    new[1:] = values[1:] != values[:-1]
+    del values
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.cumsum(new, dtype=np.int32)
+    return ranks
+
+
 def repeated_starts(pieces: list[bytes], copies: np.ndarray, length: int = LENGTH, symbols: int = SYMBOLS) -> np.ndarray:
     """For every byte of the joined pieces: whether a passage starts there that also starts elsewhere.
 
@@ -168,19 +185,20 @@ def repeated_starts(pieces: list[bytes], copies: np.ndarray, length: int = LENGT
     data = np.frombuffer(b"\0".join([*pieces, b""]), np.uint8)
     ends = np.cumsum(sizes + 1) - 1
     begins = ends - sizes
-    sums = rolling(data)
-    at = np.arange(len(data))
-    whole = np.flatnonzero(np.repeat(ends, sizes + 1) - at >= block)
-    symbol = np.full(len(data), -1, np.int64)
-    symbol[whole] = np.unique(span_hash(sums, whole, whole + block), return_inverse=True)[1]
+    left = np.repeat(ends.astype(np.int32), sizes + 1) - np.arange(len(data), dtype=np.int32)
+    symbol = np.full(len(data), -1, np.int32)
+    if len(data) > block:
+        symbol[: len(data) - block + 1] = _ranks(run_hashes(rolling(data), block))
+    symbol[left < block] = -1
     cuts = [0, *np.flatnonzero(np.diff(begins // SHARD_BYTES)) + 1, len(pieces)]
     shards = [ShardTransform(symbol, begins[a:b], ends[a:b], block, symbols) for a, b in zip(cuts, cuts[1:])]
     order, new = merge_transforms(shards, symbols)
-    interval = np.cumsum(new) - 1
-    starts = np.bincount(interval, np.repeat(copies, sizes + 1)[order])
+    del shards, symbol
+    interval = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    starts = np.bincount(interval, np.repeat(copies.astype(np.float32), sizes + 1)[order])
     found = np.zeros(len(data), bool)
-    found[order] = starts[interval] > 1
-    found &= np.repeat(ends, sizes + 1) - at >= length
+    found[order] = (starts > 1)[interval]
+    found &= left >= length
     return np.delete(found, ends)
 
 
@@ -227,8 +245,19 @@ def _read(texts: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
     return found.select(*pieces.columns, F.substring("bytes", F.col("start") + 1, F.col("starts") + (length - 1)).alias("text"))
 
 
-def shared_pieces(texts: DataFrame, length: int, group_pieces: int) -> DataFrame:
-    """Pieces of ``texts`` ``(doc_id, print, text)`` whose key recurs.
+def _few_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``texts`` without repeated rows, and with each repeated row twice, which makes all its passages recur."""
+    keys = ["doc_id", "print"]
+    several = stored(texts.groupBy(*keys).count().where("count > 1").select(*keys), "repeats-rows")
+    if several.isEmpty():
+        return texts, texts
+    again = stored(texts.join(several, keys, "left_semi").dropDuplicates(keys), "repeats-rows")
+    once = texts.join(several, keys, "left_anti").unionByName(again)
+    return once, once.unionByName(again)
+
+
+def shared_pieces(once: DataFrame, texts: DataFrame, length: int, group_pieces: int) -> DataFrame:
+    """Pieces of ``texts`` ``(doc_id, print, text)`` whose key recurs; ``once`` has each text once.
 
     A key has at most ``group_pieces`` different pieces; copies of a piece don't count.
     """
@@ -250,7 +279,7 @@ def shared_pieces(texts: DataFrame, length: int, group_pieces: int) -> DataFrame
         found = settled if found is None else found.unionByName(settled)
         band = max(1, band // 8)
         crowd = pieces.join(crowded, "key", "left_semi").select("doc_id", "print", "start", "starts")
-        pieces = _cut(_read(texts, crowd, length).drop("starts"), length, band)
+        pieces = _cut(_read(once, crowd, length).drop("starts"), length, band)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, group_pieces: int = GROUP_PIECES) -> DataFrame:
@@ -260,13 +289,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group_pieces: int = GR
     """
     doc_id, text_print = _text_keys(docs)
     texts = docs.select(doc_id.alias("doc_id"), text_print.alias("print"), F.col("text").cast("string").alias("text"))
-    pieces = shared_pieces(texts, length, group_pieces)
+    once, texts = _few_copies(texts)
+    pieces = shared_pieces(once, texts, length, group_pieces)
 
     # Equal pieces are read from one of their places only.
     distinct = pieces.groupBy("key", "whole").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "print", "start", "starts")).alias("at")
     )
-    read = _read(texts, distinct.select("at.*", "key", "whole", "copies"), length).select("key", "whole", "copies", F.col("text").alias("bytes"))
+    read = _read(once, distinct.select("at.*", "key", "whole", "copies"), length).select("key", "whole", "copies", F.col("text").alias("bytes"))
 
     def find(table: pa.Table) -> pa.Table:
         texts = table["bytes"].to_pylist()

@@ -67,6 +67,14 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.u
     return mixed((sums[ends] - sums[starts]) * powers(len(sums), inverse)[starts])
 
 
+def run_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """``span_hash`` of all spans of ``size`` bytes, in the order of their starts."""
+    inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
+    found = sums[size:] - sums[:-size]
+    found *= powers(len(sums), inverse)[: len(found)]
+    return mixed(found)
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words between white space: each one's text, its hash and its length in bytes."""
     empty = np.zeros(0, np.int64)
