@@ -34,6 +34,7 @@ def delta_pagerank(
     max_rounds: int | None = None,
     checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY,
     hot_threshold: int | None = None,
+    history: list[tuple[int, float]] | None = None,
 ) -> DataFrame:
     """Unnormalized PageRank run until no vertex has a delta above ``tol``.
 
@@ -46,7 +47,8 @@ def delta_pagerank(
 
     ``vertex_ids`` holds the unique ``id`` of every vertex (isolated ones
     keep their start rank); ``edges`` holds ``src, dst``.  Returns
-    ``(id, rank)``.
+    ``(id, rank)``.  The number of senders and the sum of all deltas at the start of
+    each round are appended to ``history``, the last time with no sender.
     """
     spark = vertex_ids.sparkSession
     loop = Rounds(spark, checkpoint_every)
@@ -66,7 +68,14 @@ def delta_pagerank(
         .repartition(n, "id")
     )
     sends = (F.col("delta") > F.lit(tol)) & (F.col("outdeg") > 0)
-    state, senders = loop.advance(state, sends)
+
+    def totals(rows: DataFrame) -> int:
+        found = rows.agg(F.count_if(sends), F.sum("delta")).first()
+        if history is not None:
+            history.append((found[0], found[1] or 0.0))
+        return found[0]
+
+    state, senders = loop.advance(state, summarize=totals)
     while senders > 0:
         if max_rounds is not None and loop.round > max_rounds:
             loop.release()
@@ -82,7 +91,7 @@ def delta_pagerank(
         state = state.join(received, state["id"] == received["dst"], "left").select(
             "id", "outdeg", (F.col("rank") + delta).alias("rank"), delta.alias("delta")
         )
-        state, senders = loop.advance(state, sends)
+        state, senders = loop.advance(state, summarize=totals)
     layout.unpersist()
     pairs.unpersist()
     return state.select("id", "rank")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph.operators import aggregate as agg
+from propgraph.operators.structure import reached, strong_components
 from propgraph.operators.ranking import delta_pagerank, fixed_round_pagerank
 from propgraph.sources.tables import read_table
 from propgraph.sources.text import link_text_pairs, parse_graph_tsv, parse_titles
@@ -53,6 +54,28 @@ def pagerank_fixed(spark: SparkSession, data_dir: str, rounds: int = 20) -> Data
     return fixed_round_pagerank(pairs, rounds).select(F.col("id").alias("page"), "rank")
 
 
+def wiki_link_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's strongly connected component, and how the page relates to the largest one.
+
+    The core is the component with the most pages, ties to the smallest id.  Pages
+    outside it that reach it are 'in', those that it reaches 'out', and the rest 'other'.
+    """
+    g = page_graph(spark, data_dir)
+    links = g.edges.select("src", "dst").distinct().persist()
+    component = strong_components(g.vertices.select("id"), links).checkpoint()
+    sizes = component.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    core = sizes.orderBy(F.desc("n"), "component").limit(1).select(F.col("component").alias("core"))
+    start = component.crossJoin(F.broadcast(core)).select("id", (F.col("component") == F.col("core")).alias("value"))
+    ahead = reached(start, links).withColumnRenamed("value", "ahead")
+    behind = reached(start, links, backward=True).withColumnRenamed("value", "behind")
+    links.unpersist()
+    # Only pages of the core both reach it and are reached by it.
+    region = (
+        F.when(F.col("ahead") & F.col("behind"), "core").when(F.col("behind"), "in").when(F.col("ahead"), "out").otherwise("other")
+    )
+    return component.join(ahead, "id").join(behind, "id").select(F.col("id").alias("page_id"), "component", region.alias("region"))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names).
 PAGE_GRAPH_CTES = r"""tl AS (SELECT regexp_replace(line, '\r$', '') AS l FROM article_lines),
 titles AS (

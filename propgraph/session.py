@@ -105,3 +105,10 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for entry in sorted(entries):
             digest.update(entry.encode("utf-8"))
     return digest.hexdigest()
+
+
+def file_versions(spark: SparkSession, folder: str, file_glob: str) -> dict[str, str]:
+    """Size and modification time of each file in ``folder`` that matches ``file_glob``, by name."""
+    fs, jpath = _fs(spark, f"{folder}/{file_glob}")
+    found = fs.globStatus(jpath) or []
+    return {status.getPath().getName(): f"{status.getLen()}:{status.getModificationTime()}" for status in found}

@@ -2,10 +2,10 @@
 
 The follow table is read as a file stream.  Each job:
 
-* drops exact repeated rows with a streaming ``dropDuplicates`` on a 128-bit
-  fingerprint of the row.  There is no watermark: files may come in any order,
-  and a watermark would drop old rows of a later batch.  The price is 16 bytes of
-  state for each distinct row;
+* drops exact repeated rows, whenever they arrive.  Files may come in any order, so no
+  watermark can say when a row is too old to be repeated.  128-bit fingerprints of all rows seen are
+  kept in a table, partitioned by event day, and a batch reads only the days
+  that it touches.  Memory does not grow with the rows seen;
 * aggregates each micro-batch and appends the partial aggregates to a batch
   log with ``foreachBatch``.  Every batch is written to its own
   ``batch=<id>/attempt=<uuid>`` folder and readers take exactly one
@@ -17,7 +17,9 @@ The follow table is read as a file stream.  Each job:
 
 The stream's progress lives in a checkpoint folder under the shared
 checkpoint root, keyed by the source path: running the job again resumes
-where the last run stopped, without losing or re-counting rows.
+where the last run stopped, without losing or re-counting rows.  Spark takes a file
+of a known name as read.  So each run notes the files it finds, and starts from
+nothing if one of those noted before was replaced or is gone.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propgraph.functions.columns import normalize_rel
-from propgraph.session import list_dir, path_exists, stable_dir
+from propgraph.session import file_versions, list_dir, path_exists, stable_dir
 
 FOLLOW_SCHEMA = "src BIGINT, dst BIGINT, rel STRING, weight INT, created_at TIMESTAMP, ingested_at TIMESTAMP"
 FOLLOW_COLUMNS = ["src", "dst", "rel", "weight", "created_at", "ingested_at"]
@@ -48,12 +50,6 @@ def follow_stream(
     return reader.parquet(folder)
 
 
-def deduplicated(stream: DataFrame) -> DataFrame:
-    """Exact repeated rows dropped, whenever they arrive."""
-    prints = {"_a": F.xxhash64(*FOLLOW_COLUMNS), "_b": F.xxhash64(F.lit(1), *reversed(FOLLOW_COLUMNS))}
-    return stream.withColumns(prints).dropDuplicates(["_a", "_b"]).drop("_a", "_b")
-
-
 def on_time(stream: DataFrame, lateness: str) -> DataFrame:
     """Rows that arrived no more than ``lateness`` after their event time."""
     return stream.where(F.col("ingested_at") <= F.col("created_at") + F.expr(f"INTERVAL {lateness}"))
@@ -71,8 +67,8 @@ class BatchLog:
         self.spark = spark
         self.folder = folder
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{self.folder}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+    def write(self, batch: DataFrame, batch_id: int, *partition_by: str) -> None:
+        batch.write.partitionBy(*partition_by).parquet(f"{self.folder}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     def paths(self) -> dict[int, str]:
         """One finished attempt of each batch, by the batch's number."""
@@ -88,19 +84,80 @@ class BatchLog:
         return chosen
 
 
+class SeenRows:
+    """Fingerprints of the rows of earlier batches, by event day."""
+
+    SCHEMA = "a BIGINT, b BIGINT, day DATE"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.log = BatchLog(spark, folder)
+
+    def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of ``batch`` that no earlier batch had, each once; they are noted as seen.
+
+        The result is cached.  A batch that runs again is compared with
+        the batches before it only, so it finds the same rows.
+        """
+        prints = {
+            "a": F.xxhash64(*FOLLOW_COLUMNS),
+            "b": F.xxhash64(F.lit(1), *reversed(FOLLOW_COLUMNS)),
+            "day": utc_day("created_at"),
+        }
+        rows = batch.withColumns(prints).dropDuplicates(["a", "b"])
+        earlier = [path for done, path in self.log.paths().items() if done < batch_id]
+        if earlier:
+            days = [row["day"] for row in batch.select(utc_day("created_at").alias("day")).distinct().collect()]
+            seen = self.spark.read.schema(self.SCHEMA).parquet(*earlier).where(F.col("day").isin(days))
+            rows = rows.join(seen, ["day", "a", "b"], "left_anti")
+        rows = rows.persist()
+        self.log.write(rows.select("a", "b", "day"), batch_id, "day")
+        return rows.drop("a", "b", "day")
+
+
+def _current_state(spark: SparkSession, name: str, folder: str, file_glob: str) -> str:
+    """The folder with what earlier runs left, or a new one if a file that they read has changed since."""
+    root = stable_dir(spark, name, f"{folder}/{file_glob}")
+    files = file_versions(spark, folder, file_glob)
+    runs = [int(run.removeprefix("state=")) for run in list_dir(spark, root) if run.startswith("state=")]
+    state = max(runs, default=0)
+    notes = BatchLog(spark, f"{root}/state={state}/files")
+    known: dict[str, str] = {}
+    if paths := notes.paths():
+        known = dict(spark.read.schema("name STRING, version STRING").parquet(paths[max(paths)]).collect())
+        if any(files.get(file) != version for file, version in known.items()):
+            state, known = state + 1, {}
+            notes, paths = BatchLog(spark, f"{root}/state={state}/files"), {}
+    if files != known:
+        notes.write(spark.createDataFrame(sorted(files.items()), "name STRING, version STRING"), max(paths, default=-1) + 1)
+    return f"{root}/state={state}"
+
+
 def _run(
-    spark: SparkSession, name: str, source: str, stream: DataFrame, per_batch, schema: str, keys: list[str], merge: list
+    spark: SparkSession,
+    name: str,
+    source: tuple[str, str],
+    stream: DataFrame,
+    per_batch,
+    schema: str,
+    keys: list[str],
+    merge: list,
+    repeats_count: bool = True,
 ) -> DataFrame:
     """Run ``stream`` until the input is drained and return the job's keyed table.
 
     ``per_batch`` gives each micro-batch's partial rows, and ``merge`` the
     aggregates that make one row for each of ``keys`` from partial or merged ones.
+    ``repeats_count`` says whether repeated rows would change those, and so must be dropped.
     """
-    root = stable_dir(spark, name, source)
-    log, table = BatchLog(spark, f"{root}/log"), BatchLog(spark, f"{root}/table")
+    root = _current_state(spark, name, *source)
+    log, table, seen = BatchLog(spark, f"{root}/log"), BatchLog(spark, f"{root}/table"), SeenRows(spark, f"{root}/seen")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log.write(per_batch(batch), batch_id)
+        rows = seen.new_rows(batch, batch_id) if repeats_count else batch
+        log.write(per_batch(rows), batch_id)
+        if repeats_count:
+            rows.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(sink)
@@ -124,11 +181,11 @@ def _run(
 # ------------------------------------------------------------------ jobs
 def running_in_degree(spark: SparkSession, source: str, file_glob: str = "*", lateness: str = "2 days") -> DataFrame:
     """In-degree per account over rows that arrived within ``lateness`` of their event time."""
-    stream = deduplicated(on_time(follow_stream(spark, source, file_glob), lateness))
+    stream = on_time(follow_stream(spark, source, file_glob), lateness)
     return _run(
         spark,
         "streaming_in_degree",
-        f"{source}/{file_glob}",
+        (source, file_glob),
         stream,
         lambda b: b.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree")),
         "id BIGINT, in_degree BIGINT",
@@ -143,11 +200,11 @@ def daily_new_follows(spark: SparkSession, source: str, file_glob: str = "*", la
     A day's count stops changing once arrivals pass the day's end plus the
     lateness limit: later rows for it fail the lateness rule.
     """
-    stream = deduplicated(on_time(follow_stream(spark, source, file_glob), lateness))
+    stream = on_time(follow_stream(spark, source, file_glob), lateness)
     return _run(
         spark,
         "streaming_daily_new_follows",
-        f"{source}/{file_glob}",
+        (source, file_glob),
         stream,
         lambda b: b.groupBy(utc_day("created_at").alias("day"), normalize_rel("rel").alias("rel")).agg(
             F.count(F.lit(1)).alias("n")
@@ -171,7 +228,7 @@ def edge_upsert(spark: SparkSession, source: str, file_glob: str = "*") -> DataF
     the latest ``created_at``, then the later ``ingested_at``, then the larger
     weight (NULL lowest): the maximum of that triple.
     """
-    stream = deduplicated(follow_stream(spark, source, file_glob))
+    stream = follow_stream(spark, source, file_glob)
 
     def per_batch(b: DataFrame) -> DataFrame:
         return b.groupBy("src", "dst", normalize_rel("rel").alias("rel")).agg(
@@ -188,12 +245,38 @@ def edge_upsert(spark: SparkSession, source: str, file_glob: str = "*") -> DataF
         F.max("last").alias("last"),
     ]
     keys = ["src", "dst", "rel"]
-    merged = _run(spark, "streaming_edge_upsert", f"{source}/{file_glob}", stream, per_batch, EDGE_LOG_SCHEMA, keys, merge)
+    merged = _run(spark, "streaming_edge_upsert", (source, file_glob), stream, per_batch, EDGE_LOG_SCHEMA, keys, merge)
     return merged.select(
         "src", "dst", "rel", "first_created_at", "last_created_at", "events", F.col("last.weight").alias("last_weight")
     )
 
 
+def mutual_follows(spark: SparkSession, source: str, file_glob: str = "*") -> DataFrame:
+    """Account pairs that follow each other, with the time at which the second of them began to.
+
+    The keyed table holds the first time of each direction, so the two may be any time
+    apart.  Minima are the same for repeated rows and in any order, late rows included.
+    """
+    follows = (normalize_rel("rel") == "follows") & (F.col("src") != F.col("dst"))
+    forth = F.col("src") < F.col("dst")
+    times = ["forth_since", "back_since"]
+    table = _run(
+        spark,
+        "streaming_mutual_follows",
+        (source, file_glob),
+        follow_stream(spark, source, file_glob).where(follows),
+        lambda b: b.groupBy(F.least("src", "dst").alias("account_a"), F.greatest("src", "dst").alias("account_b")).agg(
+            F.min(F.when(forth, F.col("created_at"))).alias(times[0]), F.min(F.when(~forth, F.col("created_at"))).alias(times[1])
+        ),
+        "account_a BIGINT, account_b BIGINT, forth_since TIMESTAMP, back_since TIMESTAMP",
+        ["account_a", "account_b"],
+        [F.min(time).alias(time) for time in times],
+        repeats_count=False,
+    )
+    both = table.where(F.col("forth_since").isNotNull() & F.col("back_since").isNotNull())
+    return both.select("account_a", "account_b", F.greatest(*times).alias("mutual_since"))
+
+
 # ------------------------------------------------------- over stored tables
 def stored_follows(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """The folder and file pattern of the follow table, which is one file or a folder of part files."""
@@ -218,6 +301,11 @@ def streaming_edge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_upsert(spark, *stored_follows(spark, data_dir))
 
 
+def streaming_mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs that follow each other, from the stored follow table read as a stream."""
+    return mutual_follows(spark, *stored_follows(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names): the
 # results the streaming jobs reach once the whole table has been read.
 STREAMING_IN_DEGREE_SQL = """SELECT dst AS id, count(*) AS in_degree FROM (SELECT DISTINCT * FROM follows)
@@ -230,3 +318,8 @@ STREAMING_EDGE_UPSERT_SQL = """SELECT src, dst, lower(trim(rel)) AS rel, min(cre
   max(created_at) AS last_created_at, count(*) AS events,
   first(weight ORDER BY created_at DESC, ingested_at DESC, weight DESC NULLS LAST) AS last_weight
 FROM (SELECT DISTINCT * FROM follows) GROUP BY 1, 2, 3"""
+
+STREAMING_MUTUAL_FOLLOWS_SQL = """WITH f AS (
+  SELECT src, dst, min(created_at) AS since FROM follows WHERE lower(trim(rel)) = 'follows' AND src <> dst GROUP BY src, dst)
+SELECT x.src AS account_a, x.dst AS account_b, greatest(x.since, y.since) AS mutual_since
+FROM f x JOIN f y ON x.src = y.dst AND x.dst = y.src WHERE x.src < x.dst"""

@@ -6,7 +6,7 @@ import math
 import pytest
 
 from propgraph.operators.recommend import SvdConf, svd_plus_plus
-from propgraph.streaming.follows import FOLLOW_SCHEMA, daily_new_follows, edge_upsert, running_in_degree
+from propgraph.streaming.follows import FOLLOW_SCHEMA, daily_new_follows, edge_upsert, mutual_follows, running_in_degree
 
 UTC = dt.timezone.utc
 
@@ -46,6 +46,36 @@ def test_in_degree_counts_on_time_rows_once_and_resumes(spark, tmp_path):
     assert again == first  # a second run over the same input adds nothing
 
 
+def test_a_replaced_file_gives_the_new_answer(spark, tmp_path):
+    folder = tmp_path / "stream"
+    folder.mkdir()
+    for name, rows in {"a": FIRST, "b": FIRST + SECOND}.items():
+        write(spark, rows, str(tmp_path / name))
+        part = next(p for p in (tmp_path / name).iterdir() if p.suffix == ".parquet")
+        (folder / "follows.parquet").write_bytes(part.read_bytes())
+        found = {r.id: r.in_degree for r in running_in_degree(spark, str(folder), "*.parquet").collect()}
+        assert found == {"a": {2: 4, 1: 1}, "b": {2: 5, 1: 2}}[name]
+
+
+def test_mutual_follows_meet_in_any_order_of_files(spark, tmp_path):
+    # Made-up follows: both directions in different files, far apart, repeated, of another relation, and of oneself.
+    parts = [
+        [(1, 2, "follows", 1, ts(9), ts(9)), (3, 3, "follows", 1, ts(1), ts(1)), (4, 5, "mentions", 1, ts(1), ts(1))],
+        [(2, 1, " Follows", 1, ts(2), ts(20)), (1, 2, "follows", 1, ts(5), ts(5)), (5, 4, "follows", 1, ts(1), ts(1))],
+        [(4, 5, "FOLLOWS", None, ts(7), ts(7)), (2, 1, "follows", 1, ts(3), ts(3))],
+    ]
+    for order in ([0, 1, 2], [2, 1, 0]):
+        folder = tmp_path / f"stream{order[0]}"
+        folder.mkdir()
+        for i in order:
+            write(spark, parts[i], str(tmp_path / f"{order[0]}-{i}"))
+            part = next(p for p in (tmp_path / f"{order[0]}-{i}").iterdir() if p.suffix == ".parquet")
+            (folder / f"{i}.parquet").write_bytes(part.read_bytes())
+            found = mutual_follows(spark, str(folder), "*.parquet")
+        got = {(r.account_a, r.account_b): r.mutual_since.replace(tzinfo=UTC) for r in found.collect()}
+        assert got == {(1, 2): ts(5), (4, 5): ts(7)}
+
+
 def test_streams_pick_up_new_files_without_recounting(spark, tmp_path):
     folder = tmp_path / "stream"
     folder.mkdir()
