@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propgraph.llm.tables import map_groups, stored
+from propgraph.llm.tables import discard, map_groups, stored
 from propgraph.llm.textbytes import MIX, chunks, rolling, run_hashes, span_hash
 
 LENGTH = 400
@@ -265,10 +265,12 @@ def shared_pieces(once: DataFrame, texts: DataFrame, length: int, group_pieces:
     pieces = _cut(texts.select("doc_id", "print", F.lit(0).alias("start"), "text"), length, band)
     found = None
     while True:
-        pieces = stored(pieces, "repeats-pieces")
+        cut = pieces = stored(pieces, "repeats-pieces")
         several = (F.count(F.lit(1)) > group_pieces) & (F.min("whole") != F.max("whole"))
         keys = pieces.groupBy("key").agg(F.count(F.lit(1)).alias("n"), several.alias("several")).where("n > 1")
-        pieces = stored(pieces.join(stored(keys.drop("n"), "repeats-keys"), "key"), "repeats-shared")
+        keys = stored(keys.drop("n"), "repeats-keys")
+        pieces = stored(pieces.join(keys, "key"), "repeats-shared")
+        discard(cut, keys)
         kinds = pieces.where("several").select("key", "whole").distinct().groupBy("key").count()
         crowded = stored(kinds.where(F.col("count") > group_pieces).select("key"), "repeats-crowded")
         pieces = pieces.drop("several")

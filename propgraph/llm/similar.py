@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propgraph.llm.tables import map_groups, stored
+from propgraph.llm.tables import discard, map_groups, stored
 from propgraph.llm.textbytes import chunks, mixed, shingles, words
 from propgraph.operators.community import connected_components
 
@@ -267,6 +267,7 @@ def _row_classes(docs: DataFrame, similarity: float, size: int, recall: float) -
     # Only classes of several sets need a look at the others' first rows.
     several = by_set.groupBy("component").agg(F.min("first").alias("least"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     several = stored(several.select("component", "least"), "similar-firsts")
+    discard(reps, candidates, groups, parts, linked)
     by_set = by_set.join(several, "component", "left").select("a", "b", F.coalesce("least", "first").alias("first"), "links")
     found = prints.select("_row", "doc_id", "a", "b").join(by_set, ["a", "b"]).select("_row", "doc_id", "first", "links")
     blank = F.length(F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), r"[\x00-\x20]+", "")) == 0

@@ -13,6 +13,10 @@ from pyspark.sql.window import Window
 from propgraph.session import work_dir
 
 
+# Folders that this process made, by their unique names.
+_STORED: dict[str, str] = {}
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
@@ -22,9 +26,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    _STORED[path.rsplit("/", 1)[1]] = path
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(*steps: DataFrame) -> None:
+    """Delete the files of ``stored`` steps that nothing will read again; other tables are left alone."""
+    for df in steps:
+        for name in {file.rsplit("/", 2)[-2] for file in df.inputFiles()}:
+            if path := _STORED.pop(name, None):
+                jvm_path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                jvm_path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
