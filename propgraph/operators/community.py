@@ -59,7 +59,8 @@ def connected_components(
         # small-star: u and its smaller neighbours all link to the smallest of them
         low = large.groupBy(*g, "hi").agg(F.min("lo").alias("m"))
         small = (
-            large.join(low, [*g, "hi"])
+            large.withColumn("spread", F.hash("hi"))
+            .join(low.withColumn("spread", F.hash("hi")), [*g, "hi", "spread"])
             .where(F.col("lo") != F.col("m"))
             .select(*g, F.col("lo").alias("hi"), F.col("m").alias("lo"))
             .unionByName(low.select(*g, "hi", F.col("m").alias("lo")))

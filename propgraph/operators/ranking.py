@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propgraph.graph import attach
 from propgraph.operators.iterate import iterative, DEFAULT_CHECKPOINT_EVERY, ConvergenceError, Rounds
 from propgraph.operators.messaging import MessageEdges
 
@@ -143,7 +144,8 @@ def fixed_round_pagerank(
             "src", F.coalesce(F.col("divisor").cast("double"), F.lit(1.0)).alias("div")
         )
     # Each edge carries a fixed factor, so the loop state is just (id, rank).
-    weighted = pairs.join(per_source, "src").select("src", "dst", (F.col("mult") / F.col("div")).alias("factor"))
+    divisors = per_source.withColumnRenamed("src", "_src")
+    weighted = attach(pairs, divisors, "src", "_src", "inner").select("src", "dst", (F.col("mult") / F.col("div")).alias("factor"))
     layout = MessageEdges(weighted)
     n = layout.num_partitions
     state = per_source.select(F.col("src").alias("id"), F.lit(1.0).alias("rank")).repartition(n, "id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from propgraph.functions.columns import floor_div, normalize_rel
-from propgraph.graph import Graph, endpoints
+from propgraph.graph import Graph, attach, endpoints
 from propgraph.operators import aggregate as agg
 from propgraph.operators.community import connected_components, label_propagation, triangle_count
 from propgraph.operators.iterate import iterate_vertex_values, pregel
@@ -414,8 +414,8 @@ def pagerank_triplets(spark: SparkSession, data_dir: str, tol: float = 0.001) ->
     """Every edge with both endpoints' PageRank and its share 1 / outdeg(src)."""
     e = _edges(spark, data_dir).select("src", "dst")
     ranks = delta_pagerank(_endpoints(spark, data_dir), e, tol)
-    out = agg.out_degrees(e).select(F.col("id").alias("src"), (F.lit(1.0) / F.col("out_degree")).alias("share"))
-    g = Graph(ranks, e.join(out, "src"))
+    out = agg.out_degrees(e).select(F.col("id").alias("_src"), (F.lit(1.0) / F.col("out_degree")).alias("share"))
+    g = Graph(ranks, attach(e, out, "src", "_src", "inner").drop("_src"))
     return g.triplets(["rank"], ["rank"]).select("src", "dst", "src_rank", "dst_rank", "share")
 
 
@@ -465,9 +465,8 @@ def _valid_subgraph(g: Graph, accounts: DataFrame) -> Graph:
     """Vertices with an account row and the edges between them."""
     valid = accounts.select(F.col("account_id").alias("id")).distinct()
     kept = g.vertices.join(valid, "id", "left_semi")
-    edges = g.edges.join(valid.withColumnRenamed("id", "src"), "src", "left_semi")
-    edges = edges.join(valid.withColumnRenamed("id", "dst"), "dst", "left_semi")
-    return Graph(kept, edges.select(*g.edges.columns))
+    edges = attach(g.edges, valid, "src", "id", "left_semi")
+    return Graph(kept, attach(edges, valid, "dst", "id", "left_semi"))
 
 
 def masked_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,8 +485,7 @@ def largest_component_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     g = load_account_graph(spark, data_dir)
     labels = _labels(g)
     sub = _valid_subgraph(g, accounts)
-    src_labels = labels.select(F.col("id").alias("src"), F.col("component"))
-    labelled = sub.edges.join(src_labels, "src")
+    labelled = attach(sub.edges, labels, "src", "id", "inner")
     best = agg.top_k(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "n", 1, key="component")
     # one row, so the broadcast is bounded
     return labelled.join(F.broadcast(best.select("component")), "component").select(*EDGE_COLUMNS, "component")
