@@ -4,8 +4,8 @@ The follow table is read as a file stream.  Each job:
 
 * drops exact repeated rows, whenever they arrive.  Files may come in any order, so no
   watermark can say when a row is too old to be repeated.  128-bit fingerprints of all rows seen are
-  kept in a table, partitioned by event day, and a batch reads only the days
-  that it touches.  Memory does not grow with the rows seen;
+  kept in a table, sorted by event day, and a batch reads only the days
+  between its first and its last.  Memory does not grow with the rows seen;
 * aggregates each micro-batch and appends the partial aggregates to a batch
   log with ``foreachBatch``.  Every batch is written to its own
   ``batch=<id>/attempt=<uuid>`` folder and readers take exactly one
@@ -35,6 +35,7 @@ from propgraph.session import file_versions, list_dir, path_exists, stable_dir
 FOLLOW_SCHEMA = "src BIGINT, dst BIGINT, rel STRING, weight INT, created_at TIMESTAMP, ingested_at TIMESTAMP"
 FOLLOW_COLUMNS = ["src", "dst", "rel", "weight", "created_at", "ingested_at"]
 MICROS_PER_DAY = 86_400_000_000
+STATE_LAYOUT = 2  # of the tables that a job keeps; those of another layout are not read
 
 
 def follow_stream(
@@ -67,8 +68,8 @@ class BatchLog:
         self.spark = spark
         self.folder = folder
 
-    def write(self, batch: DataFrame, batch_id: int, *partition_by: str) -> None:
-        batch.write.partitionBy(*partition_by).parquet(f"{self.folder}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(f"{self.folder}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     def paths(self) -> dict[int, str]:
         """One finished attempt of each batch, by the batch's number."""
@@ -85,7 +86,11 @@ class BatchLog:
 
 
 class SeenRows:
-    """Fingerprints of the rows of earlier batches, by event day."""
+    """Fingerprints of the rows of earlier batches, sorted by event day.
+
+    A few sorted files hold all days, and Parquet's ranges tell which parts of them to
+    read.  A folder for each day would have a file from every task that met the day.
+    """
 
     SCHEMA = "a BIGINT, b BIGINT, day DATE"
 
@@ -107,17 +112,17 @@ class SeenRows:
         rows = batch.withColumns(prints).dropDuplicates(["a", "b"])
         earlier = [path for done, path in self.log.paths().items() if done < batch_id]
         if earlier:
-            days = [row["day"] for row in batch.select(utc_day("created_at").alias("day")).distinct().collect()]
-            seen = self.spark.read.schema(self.SCHEMA).parquet(*earlier).where(F.col("day").isin(days))
+            first, last = batch.select(utc_day("created_at").alias("day")).agg(F.min("day"), F.max("day")).first()
+            seen = self.spark.read.schema(self.SCHEMA).parquet(*earlier).where(F.col("day").between(F.lit(first), F.lit(last)))
             rows = rows.join(seen, ["day", "a", "b"], "left_anti")
         rows = rows.persist()
-        self.log.write(rows.select("a", "b", "day"), batch_id, "day")
+        self.log.write(rows.select("a", "b", "day").repartitionByRange("day", "a").sortWithinPartitions("day"), batch_id)
         return rows.drop("a", "b", "day")
 
 
 def _current_state(spark: SparkSession, name: str, folder: str, file_glob: str) -> str:
     """The folder with what earlier runs left, or a new one if a file that they read has changed since."""
-    root = stable_dir(spark, name, f"{folder}/{file_glob}")
+    root = stable_dir(spark, name, f"{folder}/{file_glob}#{STATE_LAYOUT}")
     files = file_versions(spark, folder, file_glob)
     runs = [int(run.removeprefix("state=")) for run in list_dir(spark, root) if run.startswith("state=")]
     state = max(runs, default=0)

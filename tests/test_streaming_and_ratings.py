@@ -130,3 +130,14 @@ def test_svd_plus_plus_beats_the_mean_and_repeats(spark):
     first = {(r.user_id, r.item_id): r.prediction for r in rows}
     for r in again.collect():
         assert r.prediction == pytest.approx(first[(r.user_id, r.item_id)], abs=1e-12)
+
+
+@pytest.mark.parametrize("job", [edge_upsert, running_in_degree])
+def test_seen_rows_take_few_files_however_many_days(spark, tmp_path, monkeypatch, job):
+    # Made-up follow events, one a day.
+    times = [dt.datetime(2020, 1, 1, tzinfo=UTC) + dt.timedelta(days=i) for i in range(300)]
+    write(spark, [(i, 1, "follows", 1, t, t) for i, t in enumerate(times)], str(tmp_path / "follows"))
+    monkeypatch.setattr("propgraph.session.checkpoint_root", lambda _: str(tmp_path / "state"))
+    rows = job(spark, str(tmp_path / "follows"), "*.parquet").collect()
+    assert len(rows) == (300 if job is edge_upsert else 1)
+    assert 0 < len(list((tmp_path / "state").glob("**/seen/**/*.parquet"))) < 20
