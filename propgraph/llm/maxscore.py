@@ -92,9 +92,9 @@ def search_inner_product(vectors: DataFrame, queries: DataFrame, k: int) -> Data
         part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(name)
         return rows.groupBy(part).agg(F.collect_list(F.struct("vec_id", "terms")).alias(f"{name}_rows"))
 
-    # Both sides are bounded blocks; every shard meets every block of queries in a task of its own.
-    left = dealt(vectors, shards, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    right = dealt(queries, blocks, "block").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    # Both sides are bounded blocks, and every shard meets every block of queries.  Neither side is
+    # copied for that: a small one is broadcast as it is, and of two large ones each task reads a part.
+    left, right = dealt(vectors, shards, "shard"), dealt(queries, blocks, "block")
 
     def search(batches):
         for batch in batches:
@@ -106,7 +106,7 @@ def search_inner_product(vectors: DataFrame, queries: DataFrame, k: int) -> Data
                     ["query_id", "vec_id", "score"],
                 )
 
-    pairs = left.join(right, ["shard", "block"]).select("shard_rows", "block_rows")
+    pairs = left.crossJoin(right).select("shard_rows", "block_rows")
     best = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
