@@ -1,9 +1,11 @@
 """Strong components, spanning forests and cores against plain Python on small random graphs."""
 
+import os
 import random
 
 import pytest
 
+from propgraph.operators.iterate import Rounds
 from propgraph.operators.structure import core_numbers, reached, spanning_forest, strong_components
 
 EDGES = "src bigint, dst bigint, weight int"
@@ -74,3 +76,13 @@ def test_core_numbers_equal_peeling(spark):
             near[u].discard(v)
     got = {r.id: r.core for r in core_numbers(spark.range(26), spark.createDataFrame(edges, EDGES)).collect()}
     assert got == expected
+
+
+def test_rounds_delete_the_files_of_older_states(spark):
+    loop, folders = Rounds(spark), []
+    state = spark.range(10)
+    for _ in range(5):
+        state, n = loop.advance(state.selectExpr("id + 1 as id"))
+        folders.append(os.path.dirname(state.inputFiles()[0]).removeprefix("file:").replace("///", "/"))
+    assert n == 10 and min(r.id for r in state.collect()) == 5
+    assert [os.path.exists(folder) for folder in folders] == [False] * 3 + [True] * 2
