@@ -2,11 +2,12 @@
 
 import os
 import random
+from collections import Counter
 
 import pytest
 
 from propgraph.operators.iterate import Rounds
-from propgraph.operators.structure import core_numbers, reached, spanning_forest, strong_components
+from propgraph.operators.structure import component_growth, core_numbers, reached, spanning_forest, strong_components
 
 EDGES = "src bigint, dst bigint, weight int"
 
@@ -86,3 +87,19 @@ def test_rounds_delete_the_files_of_older_states(spark):
         folders.append(os.path.dirname(state.inputFiles()[0]).removeprefix("file:").replace("///", "/"))
     assert n == 10 and min(r.id for r in state.collect()) == 5
     assert [os.path.exists(folder) for folder in folders] == [False] * 3 + [True] * 2
+
+
+@pytest.mark.parametrize("times", [1, 6, 8])
+def test_component_growth(spark, times):
+    edges = [(a, b, t % times) for t, (a, b, _) in enumerate(random_edges(times, 60, 45))]
+    edges = [e for e in edges if times < 3 or e[2] != 2]  # a time without edges
+    label, expected = {v: v for a, b, _ in edges for v in (a, b)}, []
+    for time in range(times):
+        for a, b, t in edges:
+            if t == time:
+                old, new = label[a], label[b]
+                label = {v: new if c == old else c for v, c in label.items()}
+        sizes = Counter(label.values())
+        expected.append((time, len(label) - len(sizes), max(sizes.values())))
+    got = component_growth(spark.createDataFrame(edges, "src bigint, dst bigint, time int"), times)
+    assert sorted(map(tuple, got.collect())) == expected
