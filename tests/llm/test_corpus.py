@@ -18,6 +18,7 @@ from propgraph.llm.quality import train_quality
 from propgraph.llm.repeats import remove_repeats
 from propgraph.llm.sharding import assign_shards
 from propgraph.llm.similar import one_of_each, similar_documents
+from propgraph.llm.tables import stored
 
 SCHEMA = "doc_id bigint, text string, source string, shard int, size string, tokens int"
 
@@ -248,3 +249,27 @@ def test_empty_tables_give_no_rows(spark, docs):
     assert train_languages(none.withColumn("lang", F.lit("x"))).languages == []
     turns = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
     assert render_conversations(turns).isEmpty()
+
+
+def test_inner_product_search_copies_neither_side(spark, capsys):
+    rows = spark.range(50).selectExpr("id as vec_id", "array(id, 50 - id) as terms")
+    search_inner_product(rows, rows, 5).explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, during = spark.conf.get(setting), []
+
+    class Written:
+        """Notes the setting at the time of the write."""
+
+        sparkSession, schema = spark, spark.range(1).schema
+
+        @property
+        def write(self):
+            during.append(spark.conf.get(setting))
+            return spark.range(3).write
+
+    assert stored(Written(), "test").count() == 3
+    assert during == ["true"] and spark.conf.get(setting) == before
