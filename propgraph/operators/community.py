@@ -138,10 +138,10 @@ def triangle_count(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     Edges are made undirected and simple, then oriented from the endpoint of
     lower degree to the one of higher degree (ties by id).  Every triangle
     then has exactly one vertex from which both other corners are reached by
-    oriented edges, so it is found once, by joining each oriented edge list
-    with itself on that vertex and checking the closing edge.  A vertex's
-    oriented out-degree is at most sqrt(2m), which bounds the wedges per
-    vertex even for hubs (Suri and Vassilvitskii, WWW 2011).  Returns
+    oriented edges.  That vertex sends each of its oriented neighbours the list of those that
+    come later in the order, and what the neighbour's own list has in common with it closes a
+    triangle.  A vertex's oriented out-degree is at most sqrt(2m), which bounds
+    the lists even for hubs (Suri and Vassilvitskii, WWW 2011).  Returns
     ``(id, triangles)`` with 0 for vertices in no triangle.
     """
     simple = (
@@ -149,8 +149,9 @@ def triangle_count(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
         .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         .distinct()
     )
-    # Degrees, orientation and the closing check all read the simple edges; they are worked out once.
-    simple, _ = Rounds(edges.sparkSession).advance(simple)
+    # Degrees and orientation both read the simple edges, and both sides of the last join the lists; they are worked out once.
+    loop = Rounds(edges.sparkSession)
+    simple, _ = loop.advance(simple)
     degree = (
         simple.select(F.col("a").alias("v"))
         .union(simple.select(F.col("b").alias("v")))
@@ -164,20 +165,18 @@ def triangle_count(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
         attach(attach(simple, da, "a", "va", "inner"), db, "b", "vb", "inner")
         .select(
             F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("x"),
-            F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("y"),
+            F.struct(F.greatest("da", "db").alias("d"), F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("y")).alias("end"),
         )
     )
-    first = oriented.select("x", F.col("y").alias("y1"))
-    second = oriented.select("x", F.col("y").alias("y2"))
-    wedges = first.join(second, "x").where(F.col("y1") < F.col("y2"))
-    closed = wedges.join(simple, (F.col("y1") == simple["a"]) & (F.col("y2") == simple["b"]), "left_semi")
-    corners = (
-        closed.select(F.col("x").alias("id"))
-        .union(closed.select(F.col("y1").alias("id")))
-        .union(closed.select(F.col("y2").alias("id")))
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("triangles"))
-    )
+    lists, _ = loop.advance(oriented.groupBy("x").agg(F.sort_array(F.collect_list("end")).getField("y").alias("ends")))
+    sent = lists.select("x", "ends", F.posexplode("ends").alias("place", "y")).where(F.col("place") + 1 < F.size("ends"))
+    sent = sent.select("x", "y", F.slice("ends", F.col("place") + 2, F.size("ends")).alias("later"))
+    own = lists.select(F.col("x").alias("_y"), F.col("ends").alias("own"))
+    closed = attach(sent, own, "y", "_y", "inner").select("x", "y", F.array_intersect("later", "own").alias("z"))
+    n = F.size("z").cast("bigint")
+    thirds = F.transform("z", lambda z: F.struct(z.alias("id"), F.lit(1).cast("bigint").alias("n")))
+    found = F.concat(F.array(F.struct(F.col("x").alias("id"), n.alias("n")), F.struct(F.col("y").alias("id"), n.alias("n"))), thirds)
+    corners = closed.where(F.size("z") > 0).select(F.inline(found)).groupBy("id").agg(F.sum("n").alias("triangles"))
     return vertex_ids.select("id").join(corners, "id", "left").select(
         "id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")
     )

@@ -195,6 +195,24 @@ def test_triangles_two_cliques_and_followers(spark):
     assert f == {1: 0, 2: 0, 3: 1, 4: 0, 6: 1, 7: 1}
 
 
+def join_rows(plan):
+    """Rows that each join of a finished plan has put out."""
+    name = plan.nodeName()
+    inner = plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan() if name.endswith("QueryStage") else None
+    children = plan.children()
+    found = [n for i in range(children.size()) for n in join_rows(children.apply(i))] + (join_rows(inner) if inner else [])
+    return found + ([plan.metrics().apply("numOutputRows").value()] if "Join" in name else [])
+
+
+def test_triangle_joins_have_a_row_for_each_edge_not_for_each_pair_of_neighbours(spark):
+    pairs = [(a, b) for a in range(30) for b in range(a)]
+    counts = triangle_count(ids_df(spark, range(30)), edges_df(spark, pairs))
+    assert {row["triangles"] for row in counts.collect()} == {29 * 28 // 2}
+    joins = join_rows(counts._jdf.queryExecution().executedPlan())
+    assert joins and max(joins) <= len(pairs)
+
+
+
 @pytest.mark.parametrize("seed", [6, 7])
 def test_triangles_against_brute_force(spark, seed):
     ids, pairs = random_graph(seed, n=15, m=70)
