@@ -77,6 +77,7 @@ def delta_pagerank(
         return found[0]
 
     state, senders = loop.advance(state, summarize=totals)
+    pairs.unpersist()  # the rounds read the layout only
     while senders > 0:
         if max_rounds is not None and loop.round > max_rounds:
             loop.release()
@@ -94,7 +95,6 @@ def delta_pagerank(
         )
         state, senders = loop.advance(state, summarize=totals)
     layout.unpersist()
-    pairs.unpersist()
     return state.select("id", "rank")
 
 
@@ -150,6 +150,7 @@ def fixed_round_pagerank(
     n = layout.num_partitions
     state = per_source.select(F.col("src").alias("id"), F.lit(1.0).alias("rank")).repartition(n, "id")
     state, _ = loop.advance(state)
+    pairs.unpersist()  # the rounds read the layout only
     for _ in range(rounds):
         received = (
             layout.gather(state)
@@ -166,5 +167,4 @@ def fixed_round_pagerank(
             nxt = received.select(F.col("dst").alias("id"), new_rank.alias("rank"))
         state, _ = loop.advance(nxt)
     layout.unpersist()
-    pairs.unpersist()
     return state.select("id", "rank")

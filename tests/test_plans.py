@@ -77,3 +77,17 @@ def test_loop_settings_restore_the_session(spark):
         assert spark.conf.get(key) == "true"
     assert spark.conf.get(key) == "false"
     spark.conf.unset(key)
+
+
+def test_message_edges_are_sorted_once_not_in_every_round(spark):
+    from propgraph.operators.messaging import MessageEdges
+    from propgraph.session import session_settings
+
+    layout = MessageEdges(spark.createDataFrame([(1, 2), (2, 3), (1, 3)], "src long, dst long"))
+    ranks = spark.createDataFrame([(1, 0.5), (2, 1.5)], "id long, rank double")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = layout.gather(ranks)
+        text = plan_text(found).split("InMemoryRelation")[0]  # what follows made the cached edges
+        assert sorted(found.collect()) == [(1, 2, 0.5), (1, 3, 0.5), (2, 3, 1.5)]
+    layout.unpersist()
+    assert "SortMergeJoin" in text and "Sort [src" not in text
