@@ -91,3 +91,14 @@ def test_message_edges_are_sorted_once_not_in_every_round(spark):
         assert sorted(found.collect()) == [(1, 2, 0.5), (1, 3, 0.5), (2, 3, 1.5)]
     layout.unpersist()
     assert "SortMergeJoin" in text and "Sort [src" not in text
+
+
+def test_walks_find_their_starts_without_comparing_whole_rows(spark, tmp_path, monkeypatch):
+    from propgraph.plans import network
+
+    columns = "src long, dst long, rel string, weight int, created_at timestamp, ingested_at timestamp"
+    spark.createDataFrame([(1, 2, "follows", 1, None, None)] * 2, columns).write.parquet(f"{tmp_path}/follows.parquet")
+    monkeypatch.setattr(network, "random_walks", lambda starts, *rest: starts)
+    starts = network.account_random_walks(spark, str(tmp_path))
+    assert sorted(row["id"] for row in starts.collect()) == [1, 2]
+    assert "rel" not in plan_text(starts).split("FileScan parquet")[1].split("]")[0]
