@@ -8,10 +8,14 @@ vectors are stored as ``rank`` separate DOUBLE columns, so every
 per-vertex gradient sum is a plain ``sum`` aggregate with map-side
 combining.  Each pass:
 
-1. sums ``y_j`` over each user's items (ratings joined to item factors);
-2. joins every rating to its user's and item's parameters and computes the
-   error of the current prediction;
-3. sums the per-rating gradient terms per user and per item and applies them.
+1. joins the ratings, which stay laid out by item, to the item parameters and
+   moves them to their users, where ``y_j`` is summed over each user's items;
+2. joins the user parameters there and computes the error of the current prediction;
+3. sums the errors and their products with the factors per user and per item.  The
+   regularization terms are the same for all ratings of a vertex, so they are
+   applied to the sums.
+
+So a pass moves each rating twice: to its user, and as part of a sum back to its item.
 
 A vertex with ``n`` ratings moves by ``(1 - (1 - lr)^n) / n`` times its
 summed gradient: exactly ``lr`` times the gradient for one rating, and
@@ -110,7 +114,8 @@ def train_svd(ratings: DataFrame, conf: SvdConf = SvdConf()) -> SvdModel:
     ks = range(r)
     spark = ratings.sparkSession
     user_rounds, item_rounds = Rounds(spark), Rounds(spark)
-    train = ratings.select("user_id", "item_id", F.col("rating").cast("double")).persist()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    train = ratings.select("user_id", "item_id", F.col("rating").cast("double")).repartition(parts, "item_id").persist()
     mean = train.agg(F.avg("rating")).first()[0]
     if mean is None:
         raise ValueError("svd_plus_plus needs at least one rating")
@@ -150,47 +155,50 @@ def train_svd(ratings: DataFrame, conf: SvdConf = SvdConf()) -> SvdModel:
             *users.columns, *[(F.col(f"p{k}") + norm * F.col(f"s{k}")).alias(f"z{k}") for k in ks]
         )
 
-    def predicted(users_z: DataFrame, items: DataFrame) -> DataFrame:
-        joined = attach(train.join(users_z, "user_id"), items.withColumnRenamed("item_id", "_item"), "item_id", "_item", "inner")
-        dot = sum((F.col(f"q{k}") * F.col(f"z{k}") for k in ks), F.lit(0.0))
-        raw = m + F.col("b_u") + F.col("b_i") + dot
+    def scored(users: DataFrame, items: DataFrame) -> DataFrame:
+        """Every rating's error, with the factors that its gradients need."""
+        own = Window.partitionBy("user_id")
+        rows = train.join(items.drop("n_i"), "item_id").select(
+            "user_id", "item_id", "rating", "b_i", *[f"q{k}" for k in ks], *[F.sum(f"y{k}").over(own).alias(f"s{k}") for k in ks]
+        )
+        norm = F.lit(1.0) / F.sqrt(F.col("n_u"))
+        z = [F.col(f"p{k}") + norm * F.col(f"s{k}") for k in ks]
+        raw = m + F.col("b_u") + F.col("b_i") + sum((F.col(f"q{k}") * z[k] for k in ks), F.lit(0.0))
         clamped = F.least(F.greatest(raw, F.lit(conf.min_rating)), F.lit(conf.max_rating))
-        return joined.withColumn("prediction", clamped)
+        return rows.join(users, "user_id").select(
+            "user_id",
+            "item_id",
+            (F.col("rating") - clamped).alias("err"),
+            norm.alias("norm"),
+            *[F.col(f"q{k}") for k in ks],
+            *[z[k].alias(f"z{k}") for k in ks],
+        )
+
+    def moved(name: str, n: str, gradient: Column, lr: float, reg: float) -> Column:
+        """A parameter after a step along its summed gradient, less the regularization of ``n`` ratings."""
+        return (F.col(name) + _step(F.col(n), lr) * (gradient - F.lit(reg) * F.col(n) * F.col(name))).alias(name)
 
+    bias, factor = (conf.lr_bias, conf.reg_bias), (conf.lr_factor, conf.reg_factor)
     for _ in range(conf.passes):
-        users_z = with_implicit(users, items)
-        scored = predicted(users_z, items).withColumn("err", F.col("rating") - F.col("prediction"))
-        scored = scored.persist()  # both gradients read it
-        lf, lb, gf, gb = conf.reg_factor, conf.reg_bias, conf.lr_factor, conf.lr_bias
+        errors = scored(users, items).persist()  # both gradients read it
         err = F.col("err")
-        norm = F.lit(1.0) / F.sqrt(F.col("n_u"))
-        user_grads = scored.groupBy("user_id").agg(
-            F.sum(err - F.lit(lb) * F.col("b_u")).alias("gb"),
-            *[F.sum(err * F.col(f"q{k}") - F.lit(lf) * F.col(f"p{k}")).alias(f"gp{k}") for k in ks],
+        user_sums = errors.groupBy("user_id").agg(F.sum(err).alias("e"), *[F.sum(err * F.col(f"q{k}")).alias(f"eq{k}") for k in ks])
+        item_sums = errors.groupBy("item_id").agg(
+            F.sum(err).alias("e"), F.sum(err * F.col("norm")).alias("en"), *[F.sum(err * F.col(f"z{k}")).alias(f"ez{k}") for k in ks]
         )
-        item_grads = scored.groupBy("item_id").agg(
-            F.sum(err - F.lit(lb) * F.col("b_i")).alias("gb"),
-            *[F.sum(err * F.col(f"z{k}") - F.lit(lf) * F.col(f"q{k}")).alias(f"gq{k}") for k in ks],
-            *[F.sum(err * norm * F.col(f"q{k}") - F.lit(lf) * F.col(f"y{k}")).alias(f"gy{k}") for k in ks],
-        )
-        u = users.join(user_grads, "user_id")
-        users = u.select(
-            "user_id",
-            "n_u",
-            (F.col("b_u") + _step(F.col("n_u"), gb) * F.col("gb")).alias("b_u"),
-            *[(F.col(f"p{k}") + _step(F.col("n_u"), gf) * F.col(f"gp{k}")).alias(f"p{k}") for k in ks],
+        users = users.join(user_sums, "user_id").select(
+            "user_id", "n_u", moved("b_u", "n_u", F.col("e"), *bias), *[moved(f"p{k}", "n_u", F.col(f"eq{k}"), *factor) for k in ks]
         )
-        i = items.join(item_grads, "item_id")
-        items = i.select(
+        items = items.join(item_sums, "item_id").select(
             "item_id",
             "n_i",
-            (F.col("b_i") + _step(F.col("n_i"), gb) * F.col("gb")).alias("b_i"),
-            *[(F.col(f"q{k}") + _step(F.col("n_i"), gf) * F.col(f"gq{k}")).alias(f"q{k}") for k in ks],
-            *[(F.col(f"y{k}") + _step(F.col("n_i"), gf) * F.col(f"gy{k}")).alias(f"y{k}") for k in ks],
+            moved("b_i", "n_i", F.col("e"), *bias),
+            *[moved(f"q{k}", "n_i", F.col(f"ez{k}"), *factor) for k in ks],
+            *[moved(f"y{k}", "n_i", F.col("en") * F.col(f"q{k}"), *factor) for k in ks],
         )
         users, _ = user_rounds.advance(users)
         items, _ = item_rounds.advance(items)
-        scored.unpersist()
+        errors.unpersist()
 
     users, _ = user_rounds.advance(with_implicit(users, items))
     train.unpersist()

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,3 +56,26 @@ def test_recommendations_equal_scoring_all_pairs(spark):
     got = top_items(model, rated, 10)
     assert {(r.user_id, r.position): r.item_id for r in got.collect()} == expected
     assert got.where(~F.col("prediction").between(0, 5)).count() == 0
+
+
+def test_a_training_pass_follows_the_summed_gradients(spark):
+    made = [(u, i, float((u * i) % 5 + 1)) for u in range(9) for i in range(7) if (u + i * 3) % 4 or i == 2]  # made-up ratings
+    train = spark.createDataFrame(made, "user_id bigint, item_id bigint, rating double")
+    conf = SvdConf(passes=0, init_scale=2.0, lr_bias=0.1, lr_factor=0.2, reg_bias=0.3, reg_factor=0.4)
+    start, after = train_svd(train, conf), train_svd(train, replace(conf, passes=1))
+    users, items = {r.user_id: r for r in start.users.collect()}, {r.item_id: r for r in start.items.collect()}
+    moves = defaultdict(float)
+    for u, i, rating in made:
+        a, b = users[u], items[i]
+        err = rating - min(5, max(0, start.mean + a.b_u + b.b_i + a.z0 * b.q0 + a.z1 * b.q1))
+        moves["b_u", u] += err - 0.3 * a.b_u
+        moves["b_i", i] += err - 0.3 * b.b_i
+        for k in "01":
+            moves["p" + k, u] += err * b["q" + k] - 0.4 * a["p" + k]
+            moves["q" + k, i] += err * a["z" + k] - 0.4 * b["q" + k]
+            moves["y" + k, i] += err / math.sqrt(a.n_u) * b["q" + k] - 0.4 * b["y" + k]
+    found = {("user_id", r.user_id): r for r in after.users.collect()} | {("item_id", r.item_id): r for r in after.items.collect()}
+    for (name, key), move in moves.items():
+        kind, rows, count = ("user_id", users, "n_u") if name[0] == "p" or name == "b_u" else ("item_id", items, "n_i")
+        n, lr = rows[key][count], 0.1 if name[0] == "b" else 0.2
+        assert found[kind, key][name] == pytest.approx(rows[key][name] + (1 - (1 - lr) ** n) / n * move, abs=1e-9)
