@@ -469,13 +469,17 @@ def _valid_subgraph(g: Graph, accounts: DataFrame) -> Graph:
     return Graph(kept, attach(edges, valid, "dst", "id", "left_semi"))
 
 
+def _with_account(accounts: DataFrame) -> DataFrame:
+    return accounts.select(F.col("account_id").alias("id")).distinct()
+
+
 def masked_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-graph labels of the vertices with an account row, next to labels recomputed on them alone."""
-    accounts = read_table(spark, data_dir, "accounts")
-    g = load_account_graph(spark, data_dir)
-    whole = _labels(g).withColumnRenamed("component", "masked_label")
-    sub = _valid_subgraph(g, accounts)
-    again = connected_components(sub.vertices.select("id"), sub.edges).withColumnRenamed("component", "recomputed_label")
+    valid = _with_account(read_table(spark, data_dir, "accounts"))
+    edges = read_table(spark, data_dir, "follows").select("src", "dst")  # repeats don't change components
+    whole = connected_components(valid, edges).withColumnRenamed("component", "masked_label")
+    inside = attach(attach(edges, valid, "src", "id", "left_semi"), valid, "dst", "id", "left_semi")
+    again = connected_components(valid, inside).withColumnRenamed("component", "recomputed_label")
     return whole.join(again, "id").select("id", "masked_label", "recomputed_label")
 
 
