@@ -461,14 +461,6 @@ def component_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     return agg.component_size_distribution(_labels(load_account_graph(spark, data_dir)))
 
 
-def _valid_subgraph(g: Graph, accounts: DataFrame) -> Graph:
-    """Vertices with an account row and the edges between them."""
-    valid = accounts.select(F.col("account_id").alias("id")).distinct()
-    kept = g.vertices.join(valid, "id", "left_semi")
-    edges = attach(g.edges, valid, "src", "id", "left_semi")
-    return Graph(kept, attach(edges, valid, "dst", "id", "left_semi"))
-
-
 def _with_account(accounts: DataFrame) -> DataFrame:
     return accounts.select(F.col("account_id").alias("id")).distinct()
 
@@ -485,11 +477,10 @@ def masked_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_component_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges among vertices with an account row of the whole-graph component carrying the most of them."""
-    accounts = read_table(spark, data_dir, "accounts")
-    g = load_account_graph(spark, data_dir)
-    labels = _labels(g)
-    sub = _valid_subgraph(g, accounts)
-    labelled = attach(sub.edges, labels, "src", "id", "inner")
+    valid = _with_account(read_table(spark, data_dir, "accounts"))
+    # Repeats don't change components, so only the edges of the result are deduplicated.
+    labels = connected_components(valid, read_table(spark, data_dir, "follows").select("src", "dst"))
+    labelled = attach(attach(_edges(spark, data_dir), valid, "dst", "id", "left_semi"), labels, "src", "id", "inner")
     best = agg.top_k(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "n", 1, key="component")
     # one row, so the broadcast is bounded
     return labelled.join(F.broadcast(best.select("component")), "component").select(*EDGE_COLUMNS, "component")
