@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +38,17 @@ def shortest_distances(
         .groupBy("src", "dst")
         .agg(F.min(F.col(weight)).cast("double").alias("w"))
     )
-    if pairs.where(F.col("w") < 0).limit(1).count():
-        raise ValueError("shortest_distances needs non-negative edge weights")
-    if not vertex_ids.where(F.col("id") == F.lit(source_id)).limit(1).count():
-        raise ValueError(f"source {source_id} is not a vertex of the graph")
+    pairs.persist(StorageLevel.MEMORY_AND_DISK)  # the check and the layout read it
+    try:
+        if pairs.agg(F.count_if(F.col("w") < 0)).first()[0]:
+            raise ValueError("shortest_distances needs non-negative edge weights")
+        if not vertex_ids.where(F.col("id") == F.lit(source_id)).limit(1).count():
+            raise ValueError(f"source {source_id} is not a vertex of the graph")
+        layout = MessageEdges(pairs)
+    finally:
+        pairs.unpersist()
 
     loop = Rounds(spark, checkpoint_every)
-    layout = MessageEdges(pairs)
     is_source = F.col("id") == F.lit(source_id)
     state = (
         vertex_ids.select(

@@ -502,7 +502,8 @@ def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shortest_distances_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted directed distances from the vertex with the most out-edges; NULL when unreachable."""
     g = load_account_graph(spark, data_dir)
-    return shortest_distances(g.vertices.select("id"), g.edges, most_out_edges(g.edges))
+    rows = read_table(spark, data_dir, "follows")  # repeats don't change distances
+    return shortest_distances(g.vertices.select("id"), rows, most_out_edges(g.edges))
 
 
 def weighted_route_dijkstra(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,7 +511,8 @@ def weighted_route_dijkstra(spark: SparkSession, data_dir: str) -> DataFrame:
     g = load_account_graph(spark, data_dir, attrs=["username"])
     accounts = _current(spark, data_dir, []).select(F.col("account_id").alias("src"))
     source = most_out_edges(g.edges.join(accounts, "src", "left_semi"))
-    d = shortest_distances(g.vertices.select("id"), g.edges, source, unreachable=LARGEST_DOUBLE)
+    rows = read_table(spark, data_dir, "follows")
+    d = shortest_distances(g.vertices.select("id"), rows, source, unreachable=LARGEST_DOUBLE)
     routed = g.outer_join_vertices(d)
     return routed.vertices.select(F.col("id").alias("account_id"), "username", "distance")
 

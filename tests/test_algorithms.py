@@ -336,3 +336,17 @@ def test_iterate_vertex_values_and_resume(spark, tmp_path):
     assert resumed == three
     whole = as_dict(iterate_vertex_values(start, 500, update, str(tmp_path / "c")), value="value")
     assert whole == {1: 0, 2: None, 3: 0}
+
+
+def test_shortest_distances_read_the_edges_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(weight):
+        read.add(1)
+        return weight
+
+    weight = F.udf(counted, "double").asNondeterministic()
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (1, 3, 5.0)], "src long, dst long, weight double")
+    d = as_dict(shortest_distances(ids_df(spark, range(1, 4)), edges.withColumn("weight", weight("weight")), 1))
+    assert d == {1: 0.0, 2: 1.0, 3: 2.0}
+    assert read.value == 3
